@@ -1,0 +1 @@
+SELECT * FROM dim_customer
