@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.config import DEFAULT_AS_OF
-from strata.plans import gold, silver
+from strata.plans import gold, reports, silver
 from strata.plans.star import star_from_extracts
 from strata.sources.extracts import read_extract, read_extracts
 
@@ -93,3 +93,94 @@ def fact_sales_point_in_time(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dim_customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return gold.dim_customer_history(read_extract(spark, source_dir, "crm_cust_info"))
+
+
+# Reports ---------------------------------------------------------------------
+
+
+def sales_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.sales_by_month(star_from_extracts(spark, source_dir))
+
+
+def running_total_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.running_total_sales(star_from_extracts(spark, source_dir))
+
+
+def moving_average_price(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.moving_average_price(star_from_extracts(spark, source_dir))
+
+
+def order_fulfillment_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.order_fulfillment_times(star_from_extracts(spark, source_dir))
+
+
+def late_shipments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.late_shipments(star_from_extracts(spark, source_dir))
+
+
+def sales_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.sales_by_category(star_from_extracts(spark, source_dir))
+
+
+def sales_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.sales_by_country(star_from_extracts(spark, source_dir))
+
+
+def sales_by_customer_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.sales_by_customer_profile(star_from_extracts(spark, source_dir))
+
+
+def category_share_of_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.category_share_of_sales(star_from_extracts(spark, source_dir))
+
+
+def sales_rollup_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.sales_rollup_cube(star_from_extracts(spark, source_dir))
+
+
+def order_size_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.order_size_distribution(star_from_extracts(spark, source_dir))
+
+
+def top_products_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.top_products_by_revenue(star_from_extracts(spark, source_dir))
+
+
+def top_customers_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.top_customers_by_revenue(star_from_extracts(spark, source_dir))
+
+
+def product_yoy_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.product_yoy_performance(star_from_extracts(spark, source_dir))
+
+
+def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.customer_segments(star_from_extracts(spark, source_dir))
+
+
+def customer_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.customer_report(star_from_extracts(spark, source_dir))
+
+
+def product_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.product_report(star_from_extracts(spark, source_dir))
+
+
+def product_cost_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.product_cost_segments(star_from_extracts(spark, source_dir))
+
+
+def new_vs_returning_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.new_vs_returning_customers(star_from_extracts(spark, source_dir))
+
+
+def monthly_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.monthly_cohort_retention(star_from_extracts(spark, source_dir))
+
+
+def repeat_purchase_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.repeat_purchase_intervals(star_from_extracts(spark, source_dir))
+
+
+def rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.rfm_scores(star_from_extracts(spark, source_dir))

@@ -21,7 +21,11 @@ def _read(name: str) -> str:
 def reference_sql(name: str) -> str:
     """The complete DuckDB statement for query ``name``."""
     ctes = ",\n".join(_read(s) for s in SHARED)
-    return f"WITH\n{ctes}\n{_read(name)}"
+    body = _read(name)
+    if body[:4].upper() == "WITH":
+        # The query's own common table expressions follow the shared ones.
+        return f"WITH\n{ctes},\n{body[4:].lstrip()}"
+    return f"WITH\n{ctes}\n{body}"
 
 
 def reference_queries() -> list[str]:
