@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.config import DEFAULT_AS_OF
-from strata.plans import gold, reports, silver
+from strata.plans import gold, quality, reports, silver
 from strata.plans.star import star_from_extracts
 from strata.sources.extracts import read_extract, read_extracts
 
@@ -184,3 +184,68 @@ def repeat_purchase_intervals(spark: SparkSession, source_dir: str) -> DataFrame
 
 def rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.rfm_scores(star_from_extracts(spark, source_dir))
+
+
+# Data quality ----------------------------------------------------------------
+
+
+def dedupe_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.dedupe_sales_lines(read_extract(spark, source_dir, "crm_sales_details"))
+
+
+def dq_customer_id_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.dq_customer_id_duplicates(read_extract(spark, source_dir, "crm_cust_info"))
+
+
+def dq_unwanted_spaces(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.dq_unwanted_spaces(read_extracts(spark, source_dir))
+
+
+def dq_code_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.dq_code_values(read_extracts(spark, source_dir))
+
+
+def dq_invalid_sales_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.dq_invalid_sales_dates(read_extract(spark, source_dir, "crm_sales_details"))
+
+
+def dq_date_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.dq_date_order(read_extract(spark, source_dir, "crm_sales_details"))
+
+
+def dq_sales_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.dq_sales_consistency(read_extract(spark, source_dir, "crm_sales_details"))
+
+
+def dq_product_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.dq_product_checks(read_extract(spark, source_dir, "crm_prd_info"))
+
+
+def dq_birthdate_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.dq_birthdate_range(read_extract(spark, source_dir, "erp_cust_az12"))
+
+
+def dq_unmatched_customer_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = read_extracts(spark, source_dir)
+    return quality.dq_unmatched_customer_keys(
+        silver.silver_crm_cust_info(raw["crm_cust_info"]),
+        silver.silver_erp_cust_az12(raw["erp_cust_az12"]),
+        silver.silver_erp_loc_a101(raw["erp_loc_a101"]),
+    )
+
+
+def dq_unmatched_category_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = read_extracts(spark, source_dir)
+    return quality.dq_unmatched_category_ids(
+        silver.silver_crm_prd_info(raw["crm_prd_info"]),
+        silver.silver_erp_px_cat_g1v2(raw["erp_px_cat_g1v2"]),
+        raw["crm_sales_details"],
+    )
+
+
+def dq_dimension_key_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.dq_dimension_key_fanout(star_from_extracts(spark, source_dir))
+
+
+def profile_bronze_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.profile_bronze_columns(read_extracts(spark, source_dir))
