@@ -20,8 +20,13 @@ def _read(name: str) -> str:
 
 def reference_sql(name: str) -> str:
     """The complete DuckDB statement for query ``name``."""
+    return compose(_read(name))
+
+
+def compose(body: str) -> str:
+    """Prefix a final SELECT with the shared silver and gold definitions."""
     ctes = ",\n".join(_read(s) for s in SHARED)
-    body = _read(name)
+    body = body.strip()
     if body[:4].upper() == "WITH":
         # The query's own common table expressions follow the shared ones.
         return f"WITH\n{ctes},\n{body[4:].lstrip()}"
