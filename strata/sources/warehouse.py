@@ -49,7 +49,18 @@ class Warehouse:
         return f"{layer}.{table}"
 
     def exists(self, layer: str, table: str) -> bool:
-        return self.spark.catalog.tableExists(self.qualified(layer, table))
+        """True when the catalog entry exists and belongs to this warehouse's root.
+
+        One session may hold several warehouses (say, a production root and a
+        test root); an entry pointing at another root is not this table.
+        """
+        if not self.spark.catalog.tableExists(self.qualified(layer, table)):
+            return False
+        return self._under_root(self.location(layer, table))
+
+    def _under_root(self, location: str) -> bool:
+        path = location.split(":", 1)[1] if location.startswith("file:") else location
+        return path.startswith(self.root + "/") or location.startswith(self.root + "/")
 
     def table(self, layer: str, table: str) -> DataFrame:
         return self.spark.table(self.qualified(layer, table))
@@ -64,10 +75,11 @@ class Warehouse:
 
     def _point(self, layer: str, table: str, location: str, schema: T.StructType, partitioned_by=()) -> None:
         name = self.qualified(layer, table)
-        if self.exists(layer, table):
+        if self.exists(layer, table) and not partitioned_by:
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
             self.spark.catalog.refreshTable(name)
             return
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         partition = f" PARTITIONED BY ({', '.join(partitioned_by)})" if partitioned_by else ""
         self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet{partition} LOCATION '{location}'")
@@ -127,7 +139,6 @@ class Warehouse:
         conform(df, schema).observe(observation, F.count(F.lit(1)).alias("rows")).write.mode(
             "errorifexists"
         ).partitionBy(*partition_by).parquet(location)
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(layer, table)}")
         self._point(layer, table, location, schema, partition_by)
         return int(observation.get["rows"])
 
