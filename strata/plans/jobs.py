@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.config import DEFAULT_AS_OF
-from strata.plans import gold, quality, reports, silver
+from strata.plans import approximate, baskets, gold, quality, reports, silver
 from strata.plans.star import star_from_extracts
 from strata.sources.extracts import read_extract, read_extracts
 
@@ -249,3 +249,30 @@ def dq_dimension_key_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def profile_bronze_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.profile_bronze_columns(read_extracts(spark, source_dir))
+
+
+# Approximate, sampled and basket analyses -------------------------------------
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approximate.approx_distinct_customers_by_month(star_from_extracts(spark, source_dir))
+
+
+def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approximate.approx_order_value_quantiles(star_from_extracts(spark, source_dir))
+
+
+def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approximate.approx_top_products(read_extract(spark, source_dir, "crm_sales_details"))
+
+
+def stratified_sales_sample(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approximate.stratified_sales_sample(star_from_extracts(spark, source_dir))
+
+
+def frequent_product_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return baskets.frequent_product_pairs(read_extract(spark, source_dir, "crm_sales_details"))
+
+
+def frequent_itemsets(spark: SparkSession, source_dir: str) -> DataFrame:
+    return baskets.frequent_itemsets(read_extract(spark, source_dir, "crm_sales_details"))
