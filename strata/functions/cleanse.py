@@ -84,6 +84,36 @@ def truncate_to_date(c: Column | str) -> Column:
     return col(c).cast("date")
 
 
+def _days_in_month(year: Column, month: Column) -> Column:
+    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
+    return (
+        F.when(month == 2, F.when(leap, 29).otherwise(28))
+        .when(month.isin(4, 6, 9, 11), 30)
+        .otherwise(31)
+    )
+
+
+def int_date_parts(c: Column | str) -> tuple[Column, Column, Column, Column, Column]:
+    """Split a ``yyyyMMdd`` integer arithmetically.
+
+    Returns (eight_chars, is_date, year, month, day): ``eight_chars`` is true when
+    the decimal text (sign included) has 8 characters, ``is_date`` when it also
+    names a calendar day.  Integer arithmetic keeps the check inside generated
+    code, with no string formatting or parsing per row.
+    """
+    v = col(c)
+    eight_chars = v.between(10_000_000, 99_999_999) | v.between(-9_999_999, -1_000_000)
+    year, month, day = F.floor(v / 10_000), F.floor(v / 100) % 100, v % 100
+    is_date = (
+        (v >= 10_000_000)
+        & (v <= 99_999_999)
+        & month.between(1, 12)
+        & (day >= 1)
+        & (day <= _days_in_month(year, month))
+    )
+    return eight_chars, is_date, year.cast("int"), month.cast("int"), day.cast("int")
+
+
 def parse_int_date(c: Column | str, strict: bool = True) -> Column:
     """Read a ``yyyyMMdd`` integer as a date.
 
@@ -93,13 +123,12 @@ def parse_int_date(c: Column | str, strict: bool = True) -> Column:
     NULL otherwise.
     """
     c = col(c)
-    text = c.cast("string")
-    usable = (c != 0) & (F.length(text) == 8)
-    parsed = F.try_to_date(text, "yyyyMMdd")
+    eight_chars, is_date, year, month, day = int_date_parts(c)
+    parsed = F.make_date(year, month, day)
     if not strict:
-        return F.when(usable, parsed)
-    failure = F.raise_error(F.concat(F.lit("not a calendar date (yyyyMMdd): "), text))
-    return F.when(usable & parsed.isNull(), failure).when(usable, parsed)
+        return F.when(is_date, parsed)
+    failure = F.raise_error(F.concat(F.lit("not a calendar date (yyyyMMdd): "), c.cast("string")))
+    return F.when(is_date, parsed).when(eight_chars, failure)
 
 
 def repair_sales(sales: Column | str, quantity: Column | str, price: Column | str) -> Column:

@@ -110,14 +110,14 @@ def dq_code_values(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def _date_issue(c: Column) -> Column:
-    text = c.cast("string")
-    parsed = F.try_to_date(text, "yyyyMMdd")
+    eight_chars, is_date, year, month, day = C.int_date_parts(c)
     low, high = SALES_DATE_RANGE
+    parsed = F.make_date(year, month, day)
     return (
         F.when(c.isNull(), "null")
         .when(c == 0, "zero")
-        .when(F.length(text) != 8, "not_8_digits")
-        .when(parsed.isNull(), "not_a_date")
+        .when(~eight_chars, "not_8_digits")
+        .when(~is_date, "not_a_date")
         .when((parsed < F.lit(low)) | (parsed > F.lit(high)), "out_of_range")
     )
 
@@ -285,8 +285,15 @@ def _as_text(c: Column, dtype: T.DataType) -> Column:
 
 
 def profile_bronze_columns(tables: dict[str, DataFrame]) -> DataFrame:
-    """Row count, NULLs, distinct values, range and longest text of every raw column."""
-    frames = []
+    """Row count, NULLs, distinct values, range and longest text of every raw column.
+
+    Counts, NULLs, minima, maxima and lengths come from one typed pass per table
+    (so numbers and dates compare as numbers and dates).  Exact distinct counts
+    come from all tables unpivoted to (table, column, value) triples: the
+    triples are de-duplicated by one map-side-combined aggregation and counted
+    per column, instead of expanding every row once per counted column.
+    """
+    stats_frames, pair_frames = [], []
     for name, df in tables.items():
         fields = df.schema.fields
         aggs = [F.count(F.lit(1)).alias("_rows")]
@@ -294,26 +301,35 @@ def profile_bronze_columns(tables: dict[str, DataFrame]) -> DataFrame:
             c = F.col(f.name)
             aggs += [
                 F.count(F.when(c.isNull(), 1)).alias(f"n{i}"),
-                F.countDistinct(c).alias(f"d{i}"),
                 _as_text(F.min(c), f.dataType).alias(f"lo{i}"),
                 _as_text(F.max(c), f.dataType).alias(f"hi{i}"),
                 (F.max(F.length(c)) if isinstance(f.dataType, T.StringType) else F.lit(None)).cast("int").alias(f"len{i}"),
             ]
-        stats = df.agg(*aggs)
-        entries = ", ".join(f"'{f.name}', n{i}, d{i}, lo{i}, hi{i}, len{i}" for i, f in enumerate(fields))
-        frames.append(
-            stats.selectExpr(
-                "_rows",
-                f"stack({len(fields)}, {entries}) as (column_name, nulls, distinct_values, min_value, max_value, max_length)",
-            ).select(
-                F.lit(name).alias("table_name"),
-                "column_name",
-                F.col("_rows").alias("rows"),
-                F.col("nulls").cast("long"),
-                F.col("distinct_values").cast("long"),
-                "min_value",
-                "max_value",
-                F.col("max_length").cast("int"),
-            )
+        entries = ", ".join(f"'{f.name}', n{i}, lo{i}, hi{i}, len{i}" for i, f in enumerate(fields))
+        stats_frames.append(
+            df.agg(*aggs)
+            .selectExpr("_rows", f"stack({len(fields)}, {entries}) as (column_name, nulls, min_value, max_value, max_length)")
+            .withColumn("table_name", F.lit(name))
         )
-    return _union_all(frames)
+        pairs = ", ".join(f"'{f.name}', cast(`{f.name}` as string)" for f in fields)
+        pair_frames.append(
+            df.selectExpr(f"stack({len(fields)}, {pairs}) as (column_name, value)").withColumn("table_name", F.lit(name))
+        )
+    distinct = (
+        _union_all(pair_frames)
+        .where(F.col("value").isNotNull())
+        .distinct()
+        .groupBy("table_name", "column_name")
+        .agg(F.count(F.lit(1)).alias("distinct_values"))
+    )
+    stats = _union_all(stats_frames)
+    return stats.join(distinct, ["table_name", "column_name"], "left").select(
+        "table_name",
+        "column_name",
+        F.col("_rows").alias("rows"),
+        F.col("nulls").cast("long"),
+        F.coalesce(F.col("distinct_values"), F.lit(0)).cast("long").alias("distinct_values"),
+        "min_value",
+        "max_value",
+        F.col("max_length").cast("int"),
+    )
