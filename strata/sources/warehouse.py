@@ -37,6 +37,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Current location of each table this object has written or looked up.
+        self._locations: dict[str, str] = {}
 
     # Catalog ---------------------------------------------------------------
 
@@ -54,7 +56,9 @@ class Warehouse:
         One session may hold several warehouses (say, a production root and a
         test root); an entry pointing at another root is not this table.
         """
-        if not self.spark.catalog.tableExists(self.qualified(layer, table)):
+        name = self.qualified(layer, table)
+        if not self.spark.catalog.tableExists(name):
+            self._locations.pop(name, None)
             return False
         return self._under_root(self.location(layer, table))
 
@@ -66,8 +70,11 @@ class Warehouse:
         return self.spark.table(self.qualified(layer, table))
 
     def location(self, layer: str, table: str) -> str:
-        info = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(layer, table)}")
-        return info.where(F.col("col_name") == "Location").first()["data_type"]
+        name = self.qualified(layer, table)
+        if name not in self._locations:
+            info = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}")
+            self._locations[name] = info.where(F.col("col_name") == "Location").first()["data_type"]
+        return self._locations[name]
 
     def _new_version(self, layer: str, table: str) -> str:
         stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
@@ -78,8 +85,10 @@ class Warehouse:
         if self.exists(layer, table) and not partitioned_by:
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
             self.spark.catalog.refreshTable(name)
+            self._locations[name] = location
             return
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self._locations[name] = location
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         partition = f" PARTITIONED BY ({', '.join(partitioned_by)})" if partitioned_by else ""
         self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet{partition} LOCATION '{location}'")
@@ -117,6 +126,7 @@ class Warehouse:
     def recreate(self, layer: str, table: str, schema: T.StructType) -> None:
         """Drop the table if present and create it empty with ``schema``."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(layer, table)}")
+        self._locations.pop(self.qualified(layer, table), None)
         self.empty(layer, table, schema)
 
     def append(self, layer: str, table: str, df: DataFrame, schema: T.StructType) -> int:
