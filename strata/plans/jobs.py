@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.config import DEFAULT_AS_OF
-from strata.plans import approximate, baskets, gold, quality, reports, silver
+from strata.plans import approximate, baskets, gold, models, quality, reports, silver
 from strata.plans.star import star_from_extracts
 from strata.sources.extracts import read_extract, read_extracts
 
@@ -276,3 +276,27 @@ def frequent_product_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def frequent_itemsets(spark: SparkSession, source_dir: str) -> DataFrame:
     return baskets.frequent_itemsets(read_extract(spark, source_dir, "crm_sales_details"))
+
+
+# Models ----------------------------------------------------------------------
+
+
+def customer_kmeans_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.customer_kmeans_segments(star_from_extracts(spark, source_dir))
+
+
+def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = read_extracts(spark, source_dir)
+    return models.product_recommendations(
+        raw["crm_sales_details"],
+        silver.silver_crm_cust_info(raw["crm_cust_info"]),
+        silver.silver_crm_prd_info(raw["crm_prd_info"]),
+    )
+
+
+def category_sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.category_sales_forecast(star_from_extracts(spark, source_dir))
+
+
+def customer_churn_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.customer_churn_model(star_from_extracts(spark, source_dir))
