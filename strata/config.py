@@ -21,9 +21,24 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
+# Target bytes per shuffle partition before adaptive coalescing.
+SHUFFLE_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def shuffle_partitions_for(input_bytes: int, minimum: int = 8) -> int:
+    """A starting ``spark.sql.shuffle.partitions`` for ``input_bytes`` of input.
+
+    Adaptive execution coalesces small partitions at run time but never splits
+    a large one except for skewed joins, so the starting count must be large
+    enough for the biggest shuffle: about one partition per 256 MiB (100 TB of
+    sales gives some 400,000).
+    """
+    return max(minimum, -(-input_bytes // SHUFFLE_PARTITION_BYTES))
+
 
 def apply_recommended_conf(spark: SparkSession) -> None:
     """Set the runtime settings above on an existing session."""

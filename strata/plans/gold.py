@@ -157,8 +157,17 @@ def find_orphan_facts(fact: DataFrame, dim_customer_df: DataFrame, dim_products_
     orphans = fact.where(F.col("customer_key").isNull() | F.col("product_key").isNull())
     customer_cols = [c for c in dim_customer_df.columns if c != "customer_key"]
     product_cols = [c for c in dim_products_df.columns if c != "product_key"]
-    cust = dim_customer_df.select(F.col("customer_key").alias("_ck"), *customer_cols)
-    prod = dim_products_df.select(F.col("product_key").alias("_pk"), *product_cols)
+    # Only the dimension rows some orphan points to are needed: the orphans'
+    # keys (few) are shipped to the dimensions in a semi-join, so the
+    # dimensions are scanned but never shuffled.
+    orphan_customers = orphans.where(F.col("customer_key").isNotNull()).select(F.col("customer_key").alias("_ck")).distinct()
+    orphan_products = orphans.where(F.col("product_key").isNotNull()).select(F.col("product_key").alias("_pk")).distinct()
+    cust = dim_customer_df.join(orphan_customers, F.col("customer_key") == F.col("_ck"), "left_semi").select(
+        F.col("customer_key").alias("_ck"), *customer_cols
+    )
+    prod = dim_products_df.join(orphan_products, F.col("product_key") == F.col("_pk"), "left_semi").select(
+        F.col("product_key").alias("_pk"), *product_cols
+    )
     joined = left_lookup(orphans, cust, F.col("customer_key") == F.col("_ck"))
     joined = left_lookup(joined, prod, F.col("product_key") == F.col("_pk"))
     return joined.select(*FACT_COLUMNS, *customer_cols, *product_cols)

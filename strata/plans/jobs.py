@@ -12,10 +12,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.config import DEFAULT_AS_OF
-from strata.plans import approximate, baskets, gold, models, quality, reports, silver
+from strata.config import DEFAULT_AS_OF, scratch_path
+from strata.plans import approximate, baskets, gold, models, pipeline, quality, reports, silver
 from strata.plans.star import star_from_extracts
 from strata.sources.extracts import read_extract, read_extracts
+from strata.sources.warehouse import Warehouse
 
 
 # Silver ----------------------------------------------------------------------
@@ -58,21 +59,30 @@ def silver_erp_px_cat_g1v2(spark: SparkSession, source_dir: str, as_of: datetime
 # Gold ------------------------------------------------------------------------
 
 
-def dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
-    return star_from_extracts(spark, source_dir).dim_customer
+def published_star(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> Warehouse:
+    """Clean the extracts and store and publish the gold star in a warehouse."""
+    warehouse = Warehouse(spark, warehouse_dir or scratch_path(spark, "warehouse"))
+    pipeline.publish_gold(warehouse, silver.build_silver(read_extracts(spark, source_dir)))
+    return warehouse
 
 
-def dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    return star_from_extracts(spark, source_dir).dim_products
+def dim_customer(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    return published_star(spark, source_dir, warehouse_dir).table("gold", "dim_customer")
 
 
-def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    return star_from_extracts(spark, source_dir).fact_sales
+def dim_products(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    return published_star(spark, source_dir, warehouse_dir).table("gold", "dim_products")
 
 
-def check_gold_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
-    star = star_from_extracts(spark, source_dir)
-    return gold.find_orphan_facts(star.fact_sales, star.dim_customer, star.dim_products)
+def fact_sales(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    return published_star(spark, source_dir, warehouse_dir).table("gold", "fact_sales")
+
+
+def check_gold_integrity(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    warehouse = published_star(spark, source_dir, warehouse_dir)
+    return gold.find_orphan_facts(
+        warehouse.table("gold", "fact_sales"), warehouse.table("gold", "dim_customer"), warehouse.table("gold", "dim_products")
+    )
 
 
 def dim_product_versions(spark: SparkSession, source_dir: str) -> DataFrame:

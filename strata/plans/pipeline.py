@@ -184,15 +184,16 @@ def load_silver(
     return _outcome(warehouse.spark, run, "silver", "rows_written")
 
 
-def publish_gold(warehouse: Warehouse) -> DataFrame:
+def publish_gold(warehouse: Warehouse, silver_tables: dict[str, DataFrame] | None = None) -> DataFrame:
     """Build both dimensions and the fact from silver, store them and publish a view of each.
 
-    All three are written as new versions first and made current together only
-    when every write succeeded, so a failure leaves the previous gold in place.
-    The fact is built from the stored dimensions.
+    Silver comes from the warehouse unless ``silver_tables`` are given.  All
+    three objects are written as new versions first and made current together
+    only when every write succeeded, so a failure leaves the previous gold in
+    place.  The fact is built from the stored dimensions.
     """
     warehouse.create_namespaces()
-    s = {name: warehouse.table("silver", name) for name in SILVER_LOAD_ORDER}
+    s = silver_tables or {name: warehouse.table("silver", name) for name in SILVER_LOAD_ORDER}
     customers = gold.dim_customer(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
     products = gold.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"])
     spark = warehouse.spark

@@ -49,3 +49,19 @@ def odd(data_root):
 @pytest.fixture()
 def scratch_dir():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+
+@pytest.fixture(scope="session")
+def star_cache(spark):
+    """Gold stars built once per extract folder and shared by the report tests."""
+    from strata.plans.star import Star, star_from_extracts
+
+    built = {}
+
+    def get(source_dir):
+        if source_dir not in built:
+            star = star_from_extracts(spark, source_dir)
+            built[source_dir] = Star(star.dim_customer, star.dim_products, star.fact_sales.checkpoint())
+        return built[source_dir]
+
+    return get

@@ -12,7 +12,7 @@ from strata.plans import approximate, baskets, jobs
 from strata.plans.reference_sql import compose
 from strata.plans.star import star_from_extracts
 
-from tests.oracle import assert_same_bag, duckdb_rows
+from tests.sql_compare import assert_same_bag, duckdb_rows
 
 
 def test_distinct_customer_estimates_within_five_percent(spark, sf001):

@@ -11,7 +11,7 @@ from strata.plans import jobs, models
 from strata.plans.reference_sql import compose
 from strata.plans.star import star_from_extracts
 
-from tests.oracle import duckdb_rows
+from tests.sql_compare import duckdb_rows
 
 
 def test_kmeans_segments_cover_customers_and_are_reproducible(spark, sf0001):
@@ -93,5 +93,6 @@ def test_churn_scores_and_held_out_quality(spark, sf001):
     data = models._log_features(models.churn_training_set(facts, cutoff, 6), models.CHURN_FEATURES)
     train, test = data.randomSplit([0.7, 0.3], seed=3)
     model = models.churn_pipeline().fit(train)
-    auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(test))
+    scored = test.withColumn("score", models.churn_probability(model))
+    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="score").evaluate(scored)
     assert auc > 0.55

@@ -2,9 +2,9 @@
 
 import pytest
 
-from strata.plans import jobs
+from strata.plans import reports
 
-from tests.oracle import assert_same_bag
+from tests.sql_compare import assert_same_bag
 
 REPORTS = [
     "sales_by_month",
@@ -33,10 +33,10 @@ REPORTS = [
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_report_matches_reference_sql(spark, sf001, name):
-    assert_same_bag(getattr(jobs, name)(spark, sf001), sf001, name)
+def test_report_matches_reference_sql(spark, star_cache, sf001, name):
+    assert_same_bag(getattr(reports, name)(star_cache(sf001)), sf001, name)
 
 
-@pytest.mark.parametrize("name", ["sales_rollup_cube", "rfm_scores", "customer_report", "monthly_cohort_retention"])
-def test_report_on_odd_rows(spark, odd, name):
-    assert_same_bag(getattr(jobs, name)(spark, odd), odd, name)
+@pytest.mark.parametrize("name", REPORTS)
+def test_report_on_odd_rows(spark, star_cache, odd, name):
+    assert_same_bag(getattr(reports, name)(star_cache(odd)), odd, name)

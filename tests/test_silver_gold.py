@@ -4,7 +4,7 @@ import pytest
 
 from strata.plans import jobs
 
-from tests.oracle import assert_same_bag
+from tests.sql_compare import assert_same_bag
 
 SILVER_AND_GOLD = [
     "silver_crm_cust_info",
