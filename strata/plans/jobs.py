@@ -59,19 +59,21 @@ def silver_erp_px_cat_g1v2(spark: SparkSession, source_dir: str, as_of: datetime
 # Gold ------------------------------------------------------------------------
 
 
-def published_star(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> Warehouse:
-    """Clean the extracts and store and publish the gold star in a warehouse."""
+def published_star(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, objects=("dim_customer", "dim_products", "fact_sales")
+) -> Warehouse:
+    """Clean the extracts, then store and publish gold objects in a warehouse."""
     warehouse = Warehouse(spark, warehouse_dir or scratch_path(spark, "warehouse"))
-    pipeline.publish_gold(warehouse, silver.build_silver(read_extracts(spark, source_dir)))
+    pipeline.publish_gold(warehouse, silver.build_silver(read_extracts(spark, source_dir)), tuple(objects))
     return warehouse
 
 
 def dim_customer(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    return published_star(spark, source_dir, warehouse_dir).table("gold", "dim_customer")
+    return published_star(spark, source_dir, warehouse_dir, ("dim_customer",)).table("gold", "dim_customer")
 
 
 def dim_products(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    return published_star(spark, source_dir, warehouse_dir).table("gold", "dim_products")
+    return published_star(spark, source_dir, warehouse_dir, ("dim_products",)).table("gold", "dim_products")
 
 
 def fact_sales(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -184,30 +184,46 @@ def load_silver(
     return _outcome(warehouse.spark, run, "silver", "rows_written")
 
 
-def publish_gold(warehouse: Warehouse, silver_tables: dict[str, DataFrame] | None = None) -> DataFrame:
-    """Build both dimensions and the fact from silver, store them and publish a view of each.
+def publish_gold(
+    warehouse: Warehouse,
+    silver_tables: dict[str, DataFrame] | None = None,
+    objects: tuple[str, ...] = GOLD_OBJECTS,
+) -> DataFrame:
+    """Build gold objects from silver, store them and publish a view of each.
 
-    Silver comes from the warehouse unless ``silver_tables`` are given.  All
-    three objects are written as new versions first and made current together
-    only when every write succeeded, so a failure leaves the previous gold in
-    place.  The fact is built from the stored dimensions.
+    Silver comes from the warehouse unless ``silver_tables`` are given.
+    ``objects`` selects what to publish; the fact always needs both dimensions,
+    which are then stored too.  Everything is written as new versions first and
+    made current together only when every write succeeded, so a failure leaves
+    the previous gold in place.  The fact is built from the stored dimensions.
     """
     warehouse.create_namespaces()
     s = silver_tables or {name: warehouse.table("silver", name) for name in SILVER_LOAD_ORDER}
-    customers = gold.dim_customer(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
-    products = gold.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"])
+    wanted = set(objects) | ({"dim_customer", "dim_products"} if "fact_sales" in objects else set())
     spark = warehouse.spark
     versions, counts = {}, {}
-    for name, df in (("dim_customer", customers), ("dim_products", products)):
-        versions[name], counts[name] = warehouse.write_version("gold", name, df, GOLD_SCHEMAS[name])
-    stored_customers = spark.read.schema(GOLD_SCHEMAS["dim_customer"]).parquet(versions["dim_customer"])
-    stored_products = spark.read.schema(GOLD_SCHEMAS["dim_products"]).parquet(versions["dim_products"])
-    fact = gold.fact_sales(s["crm_sales_details"], stored_products, stored_customers)
-    versions["fact_sales"], counts["fact_sales"] = warehouse.write_version("gold", "fact_sales", fact, GOLD_SCHEMAS["fact_sales"])
-    for name in GOLD_OBJECTS:
+    if "dim_customer" in wanted:
+        customers = gold.dim_customer(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
+        versions["dim_customer"], counts["dim_customer"] = warehouse.write_version(
+            "gold", "dim_customer", customers, GOLD_SCHEMAS["dim_customer"]
+        )
+    if "dim_products" in wanted:
+        products = gold.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"])
+        versions["dim_products"], counts["dim_products"] = warehouse.write_version(
+            "gold", "dim_products", products, GOLD_SCHEMAS["dim_products"]
+        )
+    if "fact_sales" in wanted:
+        stored_customers = spark.read.schema(GOLD_SCHEMAS["dim_customer"]).parquet(versions["dim_customer"])
+        stored_products = spark.read.schema(GOLD_SCHEMAS["dim_products"]).parquet(versions["dim_products"])
+        fact = gold.fact_sales(s["crm_sales_details"], stored_products, stored_customers)
+        versions["fact_sales"], counts["fact_sales"] = warehouse.write_version(
+            "gold", "fact_sales", fact, GOLD_SCHEMAS["fact_sales"]
+        )
+    published = [name for name in GOLD_OBJECTS if name in wanted]
+    for name in published:
         warehouse.commit_version("gold", name, versions[name], GOLD_SCHEMAS[name])
         warehouse.publish_view(name, "gold", name)
-    return spark.createDataFrame([(n, counts[n]) for n in GOLD_OBJECTS], "object_name string, row_count bigint")
+    return spark.createDataFrame([(n, counts[n]) for n in published], "object_name string, row_count bigint")
 
 
 def build_warehouse(
