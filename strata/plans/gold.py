@@ -113,26 +113,36 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     return assign_sequence(projected, [F.col(c).asc_nulls_first() for c in order], "product_key")
 
 
-def product_key_lookup(dim: DataFrame) -> DataFrame:
-    return dim.select(match_key("product_number").alias("_pn_key"), "product_key")
+def product_key_lookup(dim: DataFrame, attributes=()) -> DataFrame:
+    return dim.select(match_key("product_number").alias("_pn_key"), "product_key", *attributes)
 
 
-def customer_key_lookup(dim: DataFrame) -> DataFrame:
-    return dim.select(F.col("customer_id").alias("_cust_id"), "customer_key")
+def customer_key_lookup(dim: DataFrame, attributes=()) -> DataFrame:
+    return dim.select(F.col("customer_id").alias("_cust_id"), "customer_key", *attributes)
 
 
-def fact_sales(sales: DataFrame, dim_products_df: DataFrame, dim_customer_df: DataFrame) -> DataFrame:
+def fact_sales(
+    sales: DataFrame,
+    dim_products_df: DataFrame,
+    dim_customer_df: DataFrame,
+    product_attributes: tuple[str, ...] = (),
+    customer_attributes: tuple[str, ...] = (),
+) -> DataFrame:
     """Sales fact: silver sales lines with product and customer surrogate keys.
 
-    Only the two key columns of each dimension are read.  A missing match keeps
-    the sale with a NULL key; several matches multiply it.  The open product
-    version is used whatever the order date.
+    Only the key columns of each dimension are read, plus any requested
+    attributes, which ride along in the same lookup joins (a report that needs
+    the category then needs no second join of the facts).  A missing match
+    keeps the sale with a NULL key; several matches multiply it.  The open
+    product version is used whatever the order date.
     """
     with_product = left_lookup(
-        sales, product_key_lookup(dim_products_df), match_key("sls_prd_key") == F.col("_pn_key")
+        sales, product_key_lookup(dim_products_df, product_attributes), match_key("sls_prd_key") == F.col("_pn_key")
     )
     with_customer = left_lookup(
-        with_product, customer_key_lookup(dim_customer_df), F.col("sls_cust_id") == F.col("_cust_id")
+        with_product,
+        customer_key_lookup(dim_customer_df, customer_attributes),
+        F.col("sls_cust_id") == F.col("_cust_id"),
     )
     return with_customer.select(
         F.col("sls_ord_num").alias("order_number"),
@@ -144,6 +154,8 @@ def fact_sales(sales: DataFrame, dim_products_df: DataFrame, dim_customer_df: Da
         F.col("sls_sales").alias("sales_amount"),
         F.col("sls_quantity").alias("quantity"),
         F.col("sls_price").alias("price"),
+        *product_attributes,
+        *customer_attributes,
     )
 
 

@@ -55,13 +55,11 @@ def ratio(num: Column, den: Column) -> Column:
 
 
 def _with_product(star: Star, *cols: str) -> DataFrame:
-    dim = star.dim_products.select(F.col("product_key").alias("_pk"), *cols)
-    return star.fact_sales.join(dim, F.col("product_key") == F.col("_pk"), "left").drop("_pk")
+    return star.fact_with(product=cols)
 
 
 def _with_customer(star: Star, *cols: str) -> DataFrame:
-    dim = star.dim_customer.select(F.col("customer_key").alias("_ck"), *cols)
-    return star.fact_sales.join(dim, F.col("customer_key") == F.col("_ck"), "left").drop("_ck")
+    return star.fact_with(customer=cols)
 
 
 # Trends ----------------------------------------------------------------------
@@ -198,12 +196,7 @@ def category_share_of_sales(star: Star) -> DataFrame:
 def sales_rollup_cube(star: Star) -> DataFrame:
     """Revenue and lines for every combination of category, country and order year,
     with ``level`` telling rolled-up columns (4 category, 2 country, 1 year) from NULL values."""
-    facts = star.fact_sales
-    prod = star.dim_products.select(F.col("product_key").alias("_pk"), "category")
-    cust = star.dim_customer.select(F.col("customer_key").alias("_ck"), "country")
-    joined = facts.join(prod, F.col("product_key") == F.col("_pk"), "left").join(
-        cust, F.col("customer_key") == F.col("_ck"), "left"
-    )
+    joined = star.fact_with(product=("category",), customer=("country",))
     return (
         joined.withColumn("order_year", F.year("order_date"))
         .cube("category", "country", "order_year")

@@ -40,3 +40,20 @@ def test_report_matches_reference_sql(spark, star_cache, sf001, name):
 @pytest.mark.parametrize("name", REPORTS)
 def test_report_on_odd_rows(spark, star_cache, odd, name):
     assert_same_bag(getattr(reports, name)(star_cache(odd)), odd, name)
+
+
+ATTRIBUTE_REPORTS = [
+    "sales_by_category",
+    "sales_by_country",
+    "sales_by_customer_profile",
+    "category_share_of_sales",
+    "sales_rollup_cube",
+    "product_yoy_performance",
+]
+
+
+@pytest.mark.parametrize("name", ATTRIBUTE_REPORTS)
+def test_report_with_attributes_from_the_fact_lookups(spark, sf001, name):
+    from strata.plans import jobs
+
+    assert_same_bag(getattr(jobs, name)(spark, sf001), sf001, name)
