@@ -15,27 +15,44 @@ from pyspark.sql import DataFrame, SparkSession
 from strata.config import DEFAULT_AS_OF, scratch_path
 from strata.plans import approximate, baskets, gold, models, pipeline, quality, reports, silver
 from strata.plans.star import star_from_extracts
-from strata.sources.extracts import read_extract, read_extracts
+from strata.sources.extracts import SILVER_SCHEMAS, read_extract, read_extracts
 from strata.sources.warehouse import Warehouse
 
 
 # Silver ----------------------------------------------------------------------
 
 
-def silver_crm_cust_info(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return silver.silver_crm_cust_info(read_extract(spark, source_dir, "crm_cust_info"), as_of)
+def _refill_silver(spark: SparkSession, name: str, df: DataFrame, warehouse_dir: str | None) -> DataFrame:
+    """Empty and refill one silver table with ``df`` (atomically) and return its contents."""
+    warehouse = Warehouse(spark, warehouse_dir or scratch_path(spark, "warehouse"))
+    warehouse.create_namespaces()
+    warehouse.replace("silver", name, df, SILVER_SCHEMAS[name])
+    return warehouse.table("silver", name)
+
 
+def silver_crm_cust_info(
+    spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF, warehouse_dir: str | None = None
+) -> DataFrame:
+    built = silver.silver_crm_cust_info(read_extract(spark, source_dir, "crm_cust_info"), as_of)
+    return _refill_silver(spark, "crm_cust_info", built, warehouse_dir)
 
-def silver_crm_prd_info(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return silver.silver_crm_prd_info(read_extract(spark, source_dir, "crm_prd_info"), as_of)
+
+def silver_crm_prd_info(
+    spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF, warehouse_dir: str | None = None
+) -> DataFrame:
+    built = silver.silver_crm_prd_info(read_extract(spark, source_dir, "crm_prd_info"), as_of)
+    return _refill_silver(spark, "crm_prd_info", built, warehouse_dir)
 
 
 def silver_crm_prd_history(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     return silver.silver_crm_prd_history(read_extract(spark, source_dir, "crm_prd_info"), as_of)
 
 
-def silver_crm_sales_details(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return silver.silver_crm_sales_details(read_extract(spark, source_dir, "crm_sales_details"), as_of)
+def silver_crm_sales_details(
+    spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF, warehouse_dir: str | None = None
+) -> DataFrame:
+    built = silver.silver_crm_sales_details(read_extract(spark, source_dir, "crm_sales_details"), as_of)
+    return _refill_silver(spark, "crm_sales_details", built, warehouse_dir)
 
 
 def silver_crm_sales_details_lenient(
@@ -44,16 +61,25 @@ def silver_crm_sales_details_lenient(
     return silver.silver_crm_sales_details(read_extract(spark, source_dir, "crm_sales_details"), as_of, strict=False)
 
 
-def silver_erp_cust_az12(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return silver.silver_erp_cust_az12(read_extract(spark, source_dir, "erp_cust_az12"), as_of)
+def silver_erp_cust_az12(
+    spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF, warehouse_dir: str | None = None
+) -> DataFrame:
+    built = silver.silver_erp_cust_az12(read_extract(spark, source_dir, "erp_cust_az12"), as_of)
+    return _refill_silver(spark, "erp_cust_az12", built, warehouse_dir)
 
 
-def silver_erp_loc_a101(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return silver.silver_erp_loc_a101(read_extract(spark, source_dir, "erp_loc_a101"), as_of)
+def silver_erp_loc_a101(
+    spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF, warehouse_dir: str | None = None
+) -> DataFrame:
+    built = silver.silver_erp_loc_a101(read_extract(spark, source_dir, "erp_loc_a101"), as_of)
+    return _refill_silver(spark, "erp_loc_a101", built, warehouse_dir)
 
 
-def silver_erp_px_cat_g1v2(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return silver.silver_erp_px_cat_g1v2(read_extract(spark, source_dir, "erp_px_cat_g1v2"), as_of)
+def silver_erp_px_cat_g1v2(
+    spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF, warehouse_dir: str | None = None
+) -> DataFrame:
+    built = silver.silver_erp_px_cat_g1v2(read_extract(spark, source_dir, "erp_px_cat_g1v2"), as_of)
+    return _refill_silver(spark, "erp_px_cat_g1v2", built, warehouse_dir)
 
 
 # Gold ------------------------------------------------------------------------
