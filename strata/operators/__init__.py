@@ -3,6 +3,7 @@
 from strata.operators.lookup import broadcast_if_small, left_lookup
 from strata.operators.numbering import assign_sequence
 from strata.operators.ranking import Order, latest_per_key, top_one_per_key
+from strata.operators.relational import drop_null_keys, open_versions, project_columns
 from strata.operators.versions import derive_end_date
 
 __all__ = [
@@ -10,6 +11,9 @@ __all__ = [
     "assign_sequence",
     "broadcast_if_small",
     "derive_end_date",
+    "drop_null_keys",
+    "open_versions",
+    "project_columns",
     "latest_per_key",
     "left_lookup",
     "top_one_per_key",

@@ -15,6 +15,7 @@ from strata.functions.keys import match_key
 from strata.operators.lookup import broadcast_if_small, left_lookup
 from strata.operators.numbering import assign_sequence
 from strata.operators.ranking import Order, top_one_per_key
+from strata.operators.relational import open_versions, project_columns
 from strata.plans.silver import CUSTOMER_TIE_BREAK, clean_customer_columns
 
 FACT_COLUMNS = (
@@ -43,6 +44,44 @@ def _category_lookup(categories: DataFrame) -> DataFrame:
     )
 
 
+def join_demographics(customers: DataFrame, demographics: DataFrame) -> DataFrame:
+    """Birth date and ERP gender of every demographics row with the customer's number
+    (ignoring case and trailing blanks); repeated ERP ids multiply the customer."""
+    demo = demographics.select(match_key("cid").alias("_demo_key"), "bdate", "gen")
+    return left_lookup(customers, demo, match_key("cst_key") == F.col("_demo_key")).drop("_demo_key")
+
+
+def join_location(customers: DataFrame, locations: DataFrame) -> DataFrame:
+    """Country of every location row with the customer's number; no match gives NULL."""
+    loc = locations.select(match_key("cid").alias("_loc_key"), "cntry")
+    return left_lookup(customers, loc, match_key("cst_key") == F.col("_loc_key")).drop("_loc_key")
+
+
+def join_category(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Category, subcategory and maintenance of the product's category id (NULL if unknown)."""
+    return left_lookup(products, _category_lookup(categories), match_key("cat_id") == F.col("_cat_key")).drop("_cat_key")
+
+
+CUSTOMER_COLUMNS = (
+    ("cst_id", "customer_id"),
+    ("cst_key", "customer_number"),
+    ("cst_firstname", "firstname"),
+    ("cst_lastname", "lastname"),
+    ("cntry", "country"),
+    ("cst_marital_status", "status"),
+    ("gender", "gender"),
+    ("bdate", "birthdate"),
+    ("cst_create_date", "create_date"),
+)
+
+
+def assign_customer_key(df: DataFrame) -> DataFrame:
+    """customer_key 1..N by customer id, country, gender and birth date (NULLs first),
+    remaining columns as tie-breakers."""
+    order = ["customer_id", "country", "gender", "birthdate", "customer_number", "firstname", "lastname", "status", "create_date"]
+    return assign_sequence(df, [F.col(c).asc_nulls_first() for c in order], "customer_key")
+
+
 def dim_customer(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
     """Customer dimension from silver customers, demographics and locations.
 
@@ -50,54 +89,36 @@ def dim_customer(customers: DataFrame, demographics: DataFrame, locations: DataF
     customer number (compared ignoring case and trailing blanks); repeated ERP
     ids multiply the customer on purpose.  Gender comes from the CRM unless it is
     unknown there.  ``customer_key`` numbers rows by customer_id, country, gender
-    and birthdate (NULLs first).
+    and birthdate (NULLs first).  Both joins use the same key, so the customers
+    are shuffled once for the two of them.
     """
-    demo = demographics.select(match_key("cid").alias("_demo_key"), "bdate", "gen")
-    loc = locations.select(match_key("cid").alias("_loc_key"), "cntry")
-    base = customers.withColumn("_cust_key", match_key("cst_key"))
-    joined = left_lookup(base, demo, F.col("_cust_key") == F.col("_demo_key"))
-    joined = left_lookup(joined, loc, F.col("_cust_key") == F.col("_loc_key"))
-    projected = joined.select(
-        F.col("cst_id").alias("customer_id"),
-        F.col("cst_key").alias("customer_number"),
-        F.col("cst_firstname").alias("firstname"),
-        F.col("cst_lastname").alias("lastname"),
-        F.col("cntry").alias("country"),
-        F.col("cst_marital_status").alias("status"),
-        resolve_gender("cst_gndr", "gen").alias("gender"),
-        F.col("bdate").alias("birthdate"),
-        F.col("cst_create_date").alias("create_date"),
-    )
-    order = ["customer_id", "country", "gender", "birthdate", "customer_number", "firstname", "lastname", "status", "create_date"]
-    return assign_sequence(projected, [F.col(c).asc_nulls_first() for c in order], "customer_key")
+    joined = join_location(join_demographics(customers, demographics), locations)
+    resolved = joined.withColumn("gender", resolve_gender("cst_gndr", "gen"))
+    return assign_customer_key(project_columns(resolved, CUSTOMER_COLUMNS))
+
+
+PRODUCT_COLUMNS = (
+    ("prd_id", "product_id"),
+    ("prd_key", "product_number"),
+    ("prd_nm", "product_name"),
+    ("cat_id", "category_id"),
+    ("category", "category"),
+    ("subcategory", "subcategory"),
+    ("maintenance", "maintenance"),
+    ("prd_cost", "cost"),
+    ("prd_line", "product_line"),
+    ("prd_start_dt", "start_date"),
+)
 
 
 def _product_columns(products: DataFrame, categories: DataFrame) -> DataFrame:
-    cats = _category_lookup(categories)
-    joined = left_lookup(products, cats, match_key("cat_id") == F.col("_cat_key"))
-    return joined.select(
-        F.col("prd_id").alias("product_id"),
-        F.col("prd_key").alias("product_number"),
-        F.col("prd_nm").alias("product_name"),
-        F.col("cat_id").alias("category_id"),
-        "category",
-        "subcategory",
-        "maintenance",
-        F.col("prd_cost").alias("cost"),
-        F.col("prd_line").alias("product_line"),
-        F.col("prd_start_dt").alias("start_date"),
-        F.col("prd_end_dt").alias("_end_date"),
-    )
+    joined = join_category(products, categories)
+    return project_columns(joined, PRODUCT_COLUMNS + (("prd_end_dt", "_end_date"),))
 
 
-def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
-    """Product dimension: open product versions with their category.
-
-    ``product_key`` numbers rows by start date, product number (as stored) and
-    product id.  A product number under two category prefixes appears twice.
-    """
-    open_versions = products.where(F.col("prd_end_dt").isNull())
-    projected = _product_columns(open_versions, categories).drop("_end_date")
+def assign_product_key(df: DataFrame) -> DataFrame:
+    """product_key 1..N by start date, product number (as stored) and product id,
+    remaining columns as tie-breakers."""
     order = [
         "start_date",
         "product_number",
@@ -110,7 +131,17 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
         "cost",
         "product_line",
     ]
-    return assign_sequence(projected, [F.col(c).asc_nulls_first() for c in order], "product_key")
+    return assign_sequence(df, [F.col(c).asc_nulls_first() for c in order], "product_key")
+
+
+def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Product dimension: open product versions with their category.
+
+    ``product_key`` numbers rows by start date, product number (as stored) and
+    product id.  A product number under two category prefixes appears twice.
+    """
+    projected = _product_columns(open_versions(products, "prd_end_dt"), categories).drop("_end_date")
+    return assign_product_key(projected)
 
 
 def product_key_lookup(dim: DataFrame, attributes=()) -> DataFrame:
@@ -121,6 +152,19 @@ def customer_key_lookup(dim: DataFrame, attributes=()) -> DataFrame:
     return dim.select(F.col("customer_id").alias("_cust_id"), "customer_key", *attributes)
 
 
+def lookup_product_key(sales: DataFrame, dim_products_df: DataFrame, attributes=()) -> DataFrame:
+    """``product_key`` (and ``attributes``) of every dimension row whose product number
+    equals the sale's, ignoring case and trailing blanks; the open version is used."""
+    lookup = product_key_lookup(dim_products_df, attributes)
+    return left_lookup(sales, lookup, match_key("sls_prd_key") == F.col("_pn_key")).drop("_pn_key")
+
+
+def lookup_customer_key(sales: DataFrame, dim_customer_df: DataFrame, attributes=()) -> DataFrame:
+    """``customer_key`` (and ``attributes``) of every dimension row of the sale's customer id."""
+    lookup = customer_key_lookup(dim_customer_df, attributes)
+    return left_lookup(sales, lookup, F.col("sls_cust_id") == F.col("_cust_id")).drop("_cust_id")
+
+
 def fact_sales(
     sales: DataFrame,
     dim_products_df: DataFrame,
@@ -136,14 +180,8 @@ def fact_sales(
     keeps the sale with a NULL key; several matches multiply it.  The open
     product version is used whatever the order date.
     """
-    with_product = left_lookup(
-        sales, product_key_lookup(dim_products_df, product_attributes), match_key("sls_prd_key") == F.col("_pn_key")
-    )
-    with_customer = left_lookup(
-        with_product,
-        customer_key_lookup(dim_customer_df, customer_attributes),
-        F.col("sls_cust_id") == F.col("_cust_id"),
-    )
+    with_product = lookup_product_key(sales, dim_products_df, product_attributes)
+    with_customer = lookup_customer_key(with_product, dim_customer_df, customer_attributes)
     return with_customer.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key",

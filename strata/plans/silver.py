@@ -16,6 +16,7 @@ from strata.config import DEFAULT_AS_OF
 from strata.functions import cleanse as C
 from strata.functions.keys import match_key
 from strata.operators.ranking import latest_per_key
+from strata.operators.relational import drop_null_keys
 from strata.operators.versions import derive_end_date
 
 CUSTOMER_TIE_BREAK = ("cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr")
@@ -29,7 +30,7 @@ def stamp_load_time(df: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame
 def current_customer_records(raw: DataFrame) -> DataFrame:
     """One raw record per non-null ``cst_id``: the latest by create date (NULL dates lose),
     ties to the smallest raw key, names and codes (NULLs first)."""
-    return latest_per_key(raw.where(F.col("cst_id").isNotNull()), ["cst_id"], "cst_create_date", CUSTOMER_TIE_BREAK)
+    return latest_per_key(drop_null_keys(raw, ["cst_id"]), ["cst_id"], "cst_create_date", CUSTOMER_TIE_BREAK)
 
 
 def clean_customer_columns(df: DataFrame) -> DataFrame:
