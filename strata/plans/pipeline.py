@@ -14,7 +14,7 @@ import uuid
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -136,15 +136,20 @@ def load_bronze(
     for index, name in enumerate(EXTRACT_LOAD_ORDER):
         start = time.monotonic()
         schema = BRONZE_SCHEMAS[name]
-        parsed = None
         rejected = None
         try:
             parsed = read_source_csv(spark, files[name], schema)
-            rejected = parsed.rejects.count()
+            # One pass: the accepted rows are written as a new, not yet visible
+            # version while the rejected lines are counted alongside.
+            counter = Observation(f"rejects_{name}_{uuid.uuid4().hex[:6]}")
+            observed = parsed.checked.observe(counter, F.count(F.col("_reject")).alias("rejected"))
+            accepted = observed.where(F.col("_reject").isNull()).select(*[f.name for f in schema.fields])
+            location, rows = warehouse.write_version("bronze", name, accepted, schema)
+            rejected = int(counter.get["rejected"])
             if rejected > max_errors:
                 warehouse.empty("bronze", name, schema)
                 raise LoadFailed(f"{name}: {rejected} rejected lines exceed the limit of {max_errors}")
-            rows = warehouse.replace("bronze", name, parsed.rows, schema)
+            warehouse.commit_version("bronze", name, location, schema)
             if rejected:
                 kept = parsed.rejects.select(F.lit(run.run_id).alias("run_id"), F.lit(name).alias("table_name"), "line", "reason")
                 warehouse.append(AUDIT, REJECTS_TABLE, kept, REJECTS_SCHEMA)
@@ -153,9 +158,6 @@ def load_bronze(
             run.record(StepResult("bronze", name, index + 1, "failed", 0, rejected, _elapsed(start), str(exc)[:1000]))
             _skip_rest(run, "bronze", EXTRACT_LOAD_ORDER, index + 1)
             raise LoadFailed(f"bronze load stopped at {name}") from exc
-        finally:
-            if parsed is not None:
-                parsed.release()
     return _outcome(spark, run, "bronze", "rows_loaded", with_rejects=True)
 
 

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,10 +27,7 @@ _WHOLE_LINE = "\u0001"
 class CsvRead:
     rows: DataFrame  # accepted rows with the declared schema
     rejects: DataFrame  # line, reason
-    checked: DataFrame  # every line with its reason (persisted)
-
-    def release(self) -> None:
-        self.checked.unpersist()
+    checked: DataFrame  # every line with its typed fields and reason (NULL when accepted)
 
 
 def read_source_csv(
@@ -39,8 +35,8 @@ def read_source_csv(
 ) -> CsvRead:
     """Parse an extract into accepted rows and rejected lines with a reason.
 
-    The parsed frame is persisted so that counting rejects and writing the
-    accepted rows read the file once; a lost block is recomputed from the file.
+    Nothing is computed here; ``checked`` lets a caller count rejects while it
+    writes the accepted rows, in one pass over the file.
     """
     lines = (
         spark.read.schema("line string")
@@ -71,7 +67,7 @@ def read_source_csv(
             problems.append(F.when(F.length(value) > max_text_length, F.lit(f"too long: {f.name}")))
     reason = F.when(F.size("_f") != n, F.concat(F.lit(f"expected {n} fields, found "), F.size("_f").cast("string")))
     reason = F.coalesce(reason, *problems)
-    checked = parsed.select("line", *typed, reason.alias("_reject")).persist(StorageLevel.MEMORY_AND_DISK)
+    checked = parsed.select("line", *typed, reason.alias("_reject"))
     rows = checked.where(F.col("_reject").isNull()).select(*[f.name for f in schema.fields])
     rejects = checked.where(F.col("_reject").isNotNull()).select("line", F.col("_reject").alias("reason"))
     return CsvRead(rows=rows, rejects=rejects, checked=checked)
