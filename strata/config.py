@@ -41,9 +41,11 @@ def shuffle_partitions_for(input_bytes: int, minimum: int = 8) -> int:
 
 
 def apply_recommended_conf(spark: SparkSession) -> None:
-    """Set the runtime settings above on an existing session."""
+    """Set the runtime settings above, except those that the cluster or application set itself."""
+    given = spark.sparkContext.getConf()
     for key, value in RECOMMENDED_CONF.items():
-        spark.conf.set(key, value)
+        if not given.contains(key):
+            spark.conf.set(key, value)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
