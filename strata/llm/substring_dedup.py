@@ -18,12 +18,13 @@ each other duplicates; a null id counts as larger than all others.
 
 from __future__ import annotations
 
-import hashlib
+import itertools
+import operator
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,8 +34,9 @@ WINDOW = 13
 GRAM = 6  # an anchor is the least of the WINDOW - GRAM + 1 = 8 runs in a window
 
 _U4, _U8, _I8 = np.dtype("<u4"), np.dtype("<u8"), np.dtype("<i8")
-#: A block entry holds ids, anchors, runs and prints; an answer holds the matches of one document.
-_ROWS = "block int, doc bigint, hash bigint, ids binary, anchors binary, runs binary, prints binary"
+#: Windows on their way to an index block have anchors and prints.  Answers have neither: they
+#: are on their way to the documents, and ``counts`` says how many runs each document has.
+_ROWS = "block int, ids binary, runs binary, anchors binary, prints binary, counts binary"
 _NAMES = [c.split()[0] for c in _ROWS.split(", ")]
 RESULT = "n_words bigint, n_removed bigint, factors array<struct<start int, length int>>, kept string"
 
@@ -62,16 +64,28 @@ def later(keys: np.ndarray, rank: np.ndarray) -> np.ndarray:
     return out
 
 
-def _answers(block: np.ndarray, ids: np.ndarray, owner: np.ndarray, starts: np.ndarray) -> Iterator[dict]:
-    """A row for each document (owner ascends) with the starts of its matched windows."""
-    cuts = np.flatnonzero(np.diff(owner, prepend=-1))
-    for a, b in zip(cuts, np.append(cuts[1:], len(owner))):
-        doc, key = ids[owner[a]].tolist()
-        yield {"block": int(block[owner[a]]), "doc": doc, "hash": key, "runs": runs_of(np.sort(starts[a:b])).astype(_U4).tobytes()}
+def _answers(ids: np.ndarray, owner: np.ndarray, place: np.ndarray, blocks: int) -> Iterator[dict]:
+    """The matched windows, packed by the block that their document belongs to.
+
+    ``owner`` and, for each owner, ``place`` ascend.
+    """
+    begins = np.ones(len(owner), bool)
+    begins[1:] = (owner[1:] != owner[:-1]) | (np.diff(place) != 1)
+    begins = np.flatnonzero(begins)
+    runs = np.stack([place[begins], np.diff(np.append(begins, len(owner)))], 1)
+    docs, first, counts = np.unique(owner[begins], return_index=True, return_counts=True)
+    block = ids[docs, 0] % blocks
+    for k in np.unique(block):
+        at = np.flatnonzero(block == k)
+        own = positions(np.stack([first[at], counts[at]], 1))
+        yield {
+            "block": int(k), "ids": ids[docs[at]].astype(_I8).tobytes(), "runs": runs[own].astype(_U4).tobytes(),
+            "counts": counts[at].astype(_U4).tobytes(),
+        }
 
 
 def _batch(rows: list[dict]) -> pa.RecordBatch:
-    kinds = [pa.int32(), pa.int64(), pa.int64()] + [pa.binary()] * 4
+    kinds = [pa.int32()] + [pa.binary()] * 5
     return pa.RecordBatch.from_arrays([pa.array([r.get(n) for r in rows], k) for n, k in zip(_NAMES, kinds)], names=_NAMES)
 
 
@@ -95,7 +109,7 @@ def _send(ids: np.ndarray, texts: list[bytes], blocks: int) -> Iterator[dict]:
     place = starts - bounds[owner]
     known = later(prints, ids[owner])
     keys = np.stack([ids, np.fromiter(map(T.text_hash, texts), np.int64, len(texts))], 1)
-    yield from _answers(ids % blocks, keys, owner[known], place[known])
+    yield from _answers(keys, owner[known], place[known], blocks)
     anchor, prints, owner, place = (x[~known] for x in (anchor, prints, owner, place))
     block = (anchor % np.uint64(blocks)).astype(np.int32)
     order = np.argsort(block, kind="stable")
@@ -124,7 +138,7 @@ class _Codes(dict):
 _CODES = _Codes()
 
 
-def _match(rows: list[dict]) -> Iterator[dict]:
+def _match(rows: list[dict], blocks: int) -> Iterator[dict]:
     """Looks up all windows of one block among each other."""
     ids, anchors, runs, prints, seen = [], [], [], [], 0
     for r in rows:
@@ -146,8 +160,28 @@ def _match(rows: list[dict]) -> Iterator[dict]:
     owner = np.repeat(doc, count)
     found = later(keys, ids[owner, 0])
     owner, place = owner[found], (np.repeat(first, count) + inside)[found]
-    order = np.argsort(owner, kind="stable")
-    yield from _answers(np.full(len(ids), rows[0]["block"]), ids, owner[order], place[order])
+    order = np.lexsort((place, owner))
+    yield from _answers(ids, owner[order], place[order], blocks)
+
+
+def _merge(rows: list[dict]) -> pa.RecordBatch:
+    """All runs of each document, in one row."""
+    found: dict[tuple[int, int], list[bytes]] = defaultdict(list)
+    for r in rows:
+        ends = (np.cumsum(np.frombuffer(r["counts"], _U4), dtype=np.int64) * 8).tolist()
+        for key, a, b in zip(np.frombuffer(r["ids"], _I8).reshape(-1, 2).tolist(), [0, *ends], ends):
+            found[tuple(key)].append(r["runs"][a:b])
+    doc, text_hash = zip(*found)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(doc, pa.int64()), pa.array(text_hash, pa.int64()), pa.array([b"".join(x) for x in found.values()], pa.binary())],
+        names=["doc", "hash", "runs"],
+    )
+
+
+def _by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
+    """The rows of each block, which come one after another."""
+    rows = (row for batch in batches for row in batch.to_pylist())
+    return (list(own) for _, own in itertools.groupby(rows, operator.itemgetter("block")))
 
 
 def matched_windows(documents: DataFrame, doc: str, text: str) -> DataFrame:
@@ -162,23 +196,18 @@ def matched_windows(documents: DataFrame, doc: str, text: str) -> DataFrame:
                     yield _batch(rows)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[dict] = []
-        for batch in batches:
-            for row in batch.to_pylist():
-                if row["ids"] is None:
-                    continue
-                if waiting and waiting[0]["block"] != row["block"]:
-                    if rows := list(_match(waiting)):
-                        yield _batch(rows)
-                    waiting = []
-                waiting.append(row)
-            if len(answered := batch.filter(pc.is_null(batch.column(3)))):
-                yield answered
-        if waiting and (rows := list(_match(waiting))):
-            yield _batch(rows)
+        for rows in _by_block(batches):
+            answers = [r for r in rows if r["anchors"] is None]
+            windows = [r for r in rows if r["anchors"] is not None]
+            if answers := answers + (list(_match(windows, blocks)) if windows else []):
+                yield _batch(answers)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from map(_merge, _by_block(batches))
 
     sent = documents.select(T.document_key(documents, doc, text)[0], F.col(text).cast("binary")).mapInArrow(send, _ROWS)
-    return sent.repartition(blocks, "block").sortWithinPartitions("block").mapInArrow(match, _ROWS).select("doc", "hash", "runs")
+    answers = sent.repartition(blocks, "block").sortWithinPartitions("block").mapInArrow(match, _ROWS)
+    return answers.repartition(blocks, "block").sortWithinPartitions("block").mapInArrow(merge, "doc bigint, hash bigint, runs binary")
 
 
 def parse_documents(documents: DataFrame, doc: str = "doc_id", text: str = "text") -> DataFrame:
@@ -194,7 +223,7 @@ def parse_documents(documents: DataFrame, doc: str = "doc_id", text: str = "text
             words = (value.as_py() or b"").split()
             gone, factors = np.zeros(len(words), bool), []
             if own := own.as_py():
-                starts = positions(np.concatenate([np.frombuffer(r, _U4).reshape(-1, 2) for r in own]))
+                starts = positions(np.frombuffer(own, _U4).reshape(-1, 2))
                 gone = T.covered_by(starts, WINDOW, len(words))
                 factors = [{"start": a, "length": n + WINDOW - 1} for a, n in runs_of(np.unique(starts)).tolist()]
                 words = [w for w, cut in zip(words, gone.tolist()) if not cut]
@@ -202,7 +231,7 @@ def parse_documents(documents: DataFrame, doc: str = "doc_id", text: str = "text
         factor = pa.list_(pa.struct([("start", pa.int32()), ("length", pa.int32())]))
         return pa.array(out, pa.struct([("n_words", pa.int64()), ("n_removed", pa.int64()), ("factors", factor), ("kept", pa.string())]))
 
-    matches = matched_windows(documents, doc, text).groupBy("doc", "hash").agg(F.collect_list("runs").alias("_runs"))
+    matches = matched_windows(documents, doc, text).withColumnRenamed("runs", "_runs")
     id_, hash_ = T.document_key(documents, doc, text)
     joined = documents.join(matches, (id_ == matches["doc"]) & (hash_ == matches["hash"]), "left").select(*[documents[c] for c in documents.columns], "_runs")
     return joined.withColumn("parsed", parse(documents[text].cast("binary"), F.col("_runs"))).drop("_runs")
