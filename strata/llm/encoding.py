@@ -3,18 +3,28 @@
 Neither kind of tokenizer joins text across the start of a space-led word, so a text can
 be encoded piece by piece.  Prose repeats its words, and a lookup is many times faster
 than merging again.  Texts with unusual white space, where pieces could depend on their
-neighbours, are encoded whole.
+neighbours, are encoded whole.  Plain words go straight to the vocabulary's merge model,
+which the general way reaches only after several steps that change nothing in them.
 """
 
 from __future__ import annotations
 
 import functools
+import os
+import re
 
 import numpy as np
+
+os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on every core already
+
 from tokenizers import Tokenizer
 
 from strata.llm.text import Vocabulary
 
+#: Byte-level vocabularies write bytes that do not print as the characters from 256 on.
+_UNPRINTABLE = {b: 256 + k for k, b in enumerate([*range(33), *range(127, 161), 173])}
+#: A word of letters below U+0130, and marks at its end; both are split off by either kind of tokenizer.
+_PLAIN = re.compile(r"( ?)([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f]+)([.,;:!?#$%&*|()]*)")
 #: Texts given to the tokenizer at once.
 _ENCODE_AT_ONCE = 20_000
 
@@ -32,7 +42,7 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.end_id, self.keeps_spaces = end_id, keeps_spaces
-        self.flat = np.zeros(0, np.uint32)
+        self.flat, self.marks = np.zeros(0, np.uint32), {}
         self.vocabulary = Vocabulary(self._describe)
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
@@ -42,14 +52,39 @@ class PieceEncoder:
             for e in self.tokenizer.encode_batch(texts[k : k + _ENCODE_AT_ONCE], add_special_tokens=False)
         ]
 
+    def _merged(self, text: str) -> list[int]:
+        """The ids of a text that the tokenizer would not split."""
+        shown = text.replace(" ", "\u0120") if text.isascii() else text.encode().decode("latin-1").translate(_UNPRINTABLE)
+        return [t.id for t in self.tokenizer.model.tokenize(shown)]
+
+    def _piece_ids(self, pieces: list[str]) -> list[list[int]]:
+        ids, others = [], []
+        for piece in pieces:
+            plain = _PLAIN.fullmatch(piece)
+            if plain is None:
+                others.append(len(ids))
+                ids.append([])
+                continue
+            space, word, marks = plain.groups()
+            own = self._merged(space + word if self.keeps_spaces else word.lower())
+            if marks:
+                if marks not in self.marks:
+                    self.marks[marks] = self._merged(marks)
+                own = own + self.marks[marks]
+            ids.append(own)
+        for k, own in zip(others, self._ids([pieces[k] for k in others])):
+            ids[k] = own
+        return ids
+
     def _describe(self, pieces: list[bytes]) -> dict[str, np.ndarray]:
         if len(pieces) == len(self.vocabulary):  # the vocabulary is new or starts anew
-            self.flat = np.zeros(0, np.uint32)
-        ids = self._ids([p.decode("utf-8", "replace") for p in pieces])
+            self.flat, self.marks = np.zeros(0, np.uint32), {}
+        text = [p.decode("utf-8", "replace") for p in pieces]
+        ids = self._piece_ids(text)
         length = np.fromiter(map(len, ids), np.int64, len(ids))
         start = len(self.flat) + np.concatenate([[0], np.cumsum(length)[:-1]]).astype(np.int64) if ids else length
         self.flat = np.concatenate([self.flat, np.fromiter((x for i in ids for x in i), np.uint32, int(length.sum()))])
-        bodies = [p.decode("utf-8", "replace").removeprefix(" ") for p in pieces]
+        bodies = [t.removeprefix(" ") for t in text]
         odd = [b != "\n" and (not b or b != b.strip()) for b in bodies]  # white space that may belong to a longer run
         return {"start": start, "length": length, "odd": np.array(odd, bool)}
 
@@ -80,7 +115,7 @@ class PieceEncoder:
 
     def _pieces(self, text: bytes) -> list[bytes]:
         if not self.keeps_spaces:
-            return text.split()
+            return text.lower().split()  # these vocabularies have lower case only
         if b"\0" in text:
             return [b" "]  # zero bytes mark the cuts here, so this text is encoded whole
         # A space begins a piece, and a line feed is one: neither joins what stands before it.

@@ -127,7 +127,8 @@ def line_quality(text: Column, with_text: bool = True) -> Column:
         columns = {k: pa.concat_arrays([pa.array(p[k]) for p in parts]) for k in parts[0]}
         return pa.StructArray.from_arrays(list(columns.values()), list(columns))[: len(texts)]
 
-    return judge(text.cast("binary"))
+    # So marked, the optimizer does not run it a second time for a filter on its result.
+    return judge.asNondeterministic()(text.cast("binary"))
 
 
 def clean_documents(documents: DataFrame, text: str = "text") -> DataFrame:

@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Bytes of text handled at once inside a task; bounds its memory whatever the batch size.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 3 << 20
 #: Distinct words after which a vocabulary starts anew (it is a cache: results stay the same).
-VOCABULARY_LIMIT = 1_000_000
+VOCABULARY_LIMIT = 500_000
 
 _BASE = 0x9E3779B97F4A7C15
 _MIX = np.uint64(0xFF51AFD7ED558CCD)

@@ -39,29 +39,38 @@ FILE_COLUMNS = (
     "part int, seq int, first_rule int, rules binary, expansion binary, symbols binary, "
     "doc_ids array<bigint>, doc_symbols array<int>, doc_tokens array<int>"
 )
-_HASH_BITS = 20
+_SLOT_BITS = 18
 
 
-def frequent_pairs(symbols: np.ndarray, last: np.ndarray) -> np.ndarray:
+def pair_slots(symbols: np.ndarray) -> np.ndarray:
+    """A small hash of each symbol and its successor."""
+    return (symbols[:-1] * np.uint32(0x9E3779B1) + symbols[1:] * np.uint32(0x85EBCA77)) >> np.uint32(32 - _SLOT_BITS)
+
+
+def pair_keys(symbols: np.ndarray, at: np.ndarray) -> np.ndarray:
+    return symbols[at].astype(np.uint64) << np.uint64(32) | symbols[at + 1]
+
+
+def frequent_pairs(symbols: np.ndarray, last: np.ndarray, slots: np.ndarray) -> np.ndarray:
     """The most frequent pairs as 64-bit keys; ``last`` marks symbols that end a document."""
-    keys = (symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:])[~last[:-1]]
-    slot = (T.mixed(keys) >> np.uint64(64 - _HASH_BITS)).astype(np.int64)
-    count = np.bincount(slot, minlength=1 << _HASH_BITS)
+    count = np.bincount(slots, minlength=1 << _SLOT_BITS)
     # A pair occurs at most as often as its slot, so rare slots hold no frequent pair.
     least = max(MIN_PAIRS, int(np.partition(count, -2 * PAIRS_A_ROUND)[-2 * PAIRS_A_ROUND]))
-    pairs, times = np.unique(keys[count[slot] >= least], return_counts=True)
+    at = np.flatnonzero((count >= least)[slots] & ~last[:-1])
+    pairs, times = np.unique(pair_keys(symbols, at), return_counts=True)
     best = np.argsort(-times, kind="stable")[:PAIRS_A_ROUND]
     return np.sort(pairs[best[times[best] >= MIN_PAIRS]])
 
 
-def replace_pairs(symbols: np.ndarray, last: np.ndarray, pairs: np.ndarray, first: int) -> tuple[np.ndarray, np.ndarray]:
+def replace_pairs(symbols: np.ndarray, last: np.ndarray, slots: np.ndarray, pairs: np.ndarray, first: int) -> tuple[np.ndarray, np.ndarray]:
     """Puts symbol ``first + k`` for pair k, from left to right without overlap."""
-    keys = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
-    maybe = np.zeros(1 << 16, bool)
-    maybe[(T.mixed(pairs) >> np.uint64(48)).astype(np.int64)] = True
-    at = np.flatnonzero(maybe[(T.mixed(keys) >> np.uint64(48)).astype(np.int64)] & ~last[:-1])
-    rule = np.searchsorted(pairs, keys[at])
-    hit = pairs[np.minimum(rule, len(pairs) - 1)] == keys[at]
+    maybe = np.zeros(1 << _SLOT_BITS, bool)
+    for left, right in zip(pairs >> np.uint64(32), pairs & np.uint64(0xFFFFFFFF)):
+        maybe[pair_slots(np.array([left, right], np.uint32))] = True
+    at = np.flatnonzero(maybe[slots] & ~last[:-1])
+    keys = pair_keys(symbols, at)
+    rule = np.searchsorted(pairs, keys)
+    hit = pairs[np.minimum(rule, len(pairs) - 1)] == keys
     at, rule = at[hit], rule[hit]
     # In a run of overlapping pairs, every other one is replaced.
     begins = np.ones(len(at), bool)
@@ -82,9 +91,10 @@ def compress(ids: np.ndarray, bounds: np.ndarray) -> tuple[int, np.ndarray, np.n
     first_rule = int(ids.max(initial=0)) + 1
     symbols, rules = ids.astype(np.uint32), np.zeros((0, 2), np.uint32)
     for _ in range(ROUNDS):
-        if len(symbols) < 2 or not len(pairs := frequent_pairs(symbols, last)):
+        slots = pair_slots(symbols)
+        if len(symbols) < 2 or not len(pairs := frequent_pairs(symbols, last, slots)):
             break
-        symbols, last = replace_pairs(symbols, last, pairs, first_rule + len(rules))
+        symbols, last = replace_pairs(symbols, last, slots, pairs, first_rule + len(rules))
         new = np.stack([pairs >> np.uint64(32), pairs & np.uint64(0xFFFFFFFF)], 1).astype(np.uint32)
         rules = np.concatenate([rules, new])
     return first_rule, rules, symbols, np.diff(np.concatenate([[0], np.flatnonzero(last) + 1]))
