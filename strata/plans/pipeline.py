@@ -23,6 +23,7 @@ from strata.plans import gold, silver
 from strata.sources.csv import read_source_csv
 from strata.sources.extracts import (
     BRONZE_SCHEMAS,
+    CURRENT_CUSTOMER_RECORDS,
     EXTRACT_LOAD_ORDER,
     GOLD_OBJECTS,
     GOLD_SCHEMAS,
@@ -155,7 +156,7 @@ def load_bronze(
                 warehouse.append(AUDIT, REJECTS_TABLE, kept, REJECTS_SCHEMA)
             run.record(StepResult("bronze", name, index + 1, "loaded", rows, rejected, _elapsed(start)))
         except Exception as exc:
-            run.record(StepResult("bronze", name, index + 1, "failed", 0, rejected, _elapsed(start), str(exc)[:1000]))
+            run.record(StepResult("bronze", name, index + 1, "failed", 0, rejected, _elapsed(start), str(exc)))
             _skip_rest(run, "bronze", EXTRACT_LOAD_ORDER, index + 1)
             raise LoadFailed(f"bronze load stopped at {name}") from exc
     return _outcome(spark, run, "bronze", "rows_loaded", with_rejects=True)
@@ -177,10 +178,14 @@ def load_silver(
             raw = warehouse.table("bronze", name)
             builder = silver.SILVER_BUILDERS[name]
             built = builder(raw, as_of, strict=strict) if name == "crm_sales_details" else builder(raw, as_of)
+            if name == "crm_cust_info":
+                # A later customer batch is ranked against the raw records that won here.
+                records = silver.current_customer_records(raw)
+                warehouse.replace("silver", CURRENT_CUSTOMER_RECORDS, records, BRONZE_SCHEMAS[name])
             rows = warehouse.replace("silver", name, built, SILVER_SCHEMAS[name])
             run.record(StepResult("silver", name, index + 1, "loaded", rows, None, _elapsed(start)))
         except Exception as exc:
-            run.record(StepResult("silver", name, index + 1, "failed", 0, None, _elapsed(start), str(exc)[:1000]))
+            run.record(StepResult("silver", name, index + 1, "failed", 0, None, _elapsed(start), str(exc)))
             _skip_rest(run, "silver", SILVER_LOAD_ORDER, index + 1)
             raise LoadFailed(f"silver load stopped at {name}") from exc
     return _outcome(warehouse.spark, run, "silver", "rows_written")

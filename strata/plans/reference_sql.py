@@ -1,9 +1,10 @@
 """Reference SQL (DuckDB dialect) stating what each query returns.
 
-The ``sql`` folder holds one file per query with its final SELECT, plus two
-shared files defining the silver tables and the gold star as common table
-expressions over the raw extracts, registered as views under their table names.
-Tests run the composed statement in DuckDB and compare it with the Spark job.
+The ``sql`` folder holds one file per query with its final SELECT, plus a shared file
+defining the silver tables as common table expressions over the raw extracts.  The
+extracts are registered as views under their table names, and so are the stored gold
+tables for the statements that read them.  Tests run the composed statement in DuckDB
+and compare it with the Spark job.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
-SHARED = ("silver_tables", "gold_star")
+SHARED = ("silver_tables",)
 
 
 def _read(name: str) -> str:
@@ -24,7 +25,7 @@ def reference_sql(name: str) -> str:
 
 
 def compose(body: str) -> str:
-    """Prefix a final SELECT with the shared silver and gold definitions."""
+    """Prefix a final SELECT with the shared silver definitions."""
     ctes = ",\n".join(_read(s) for s in SHARED)
     body = body.strip()
     if body[:4].upper() == "WITH":

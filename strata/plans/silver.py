@@ -24,7 +24,7 @@ CUSTOMER_TIE_BREAK = ("cst_key", "cst_firstname", "cst_lastname", "cst_marital_s
 
 def stamp_load_time(df: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Fill ``dwh_create_date`` with the run's load time on every row."""
-    return df.withColumn("dwh_create_date", F.lit(as_of).cast("timestamp_ntz"))
+    return df.withColumn("dwh_create_date", F.lit(as_of.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz"))
 
 
 def current_customer_records(raw: DataFrame) -> DataFrame:

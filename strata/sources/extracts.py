@@ -190,3 +190,8 @@ def read_extract(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 def read_extracts(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     """All six raw extracts of one source folder, keyed by table name."""
     return {name: read_extract(spark, source_dir, name) for name in EXTRACT_LOAD_ORDER}
+
+# Winning raw record per customer id, kept next to the silver table so that a later batch
+# is ranked against the raw values (trimmed and decoded silver values no longer carry the
+# raw tie order).
+CURRENT_CUSTOMER_RECORDS = "crm_cust_info_records"

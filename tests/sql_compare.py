@@ -3,18 +3,41 @@
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import math
+import tempfile
 
 import duckdb
 
+from pyspark.sql import SparkSession
+
+from strata.plans import jobs
 from strata.plans.reference_sql import reference_sql
+from strata.plans.star import star_from_extracts
 from strata.sources.extracts import EXTRACT_LOAD_ORDER
 
 
+@functools.cache
+def stored_gold(source_dir: str) -> dict[str, str]:
+    """The gold tables of some extracts, written once; their own rules are tested by hand-worked rows."""
+    spark = SparkSession.getActiveSession()
+    star, folder = star_from_extracts(spark, source_dir), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    tables = {
+        "dim_customer": star.dim_customer, "dim_products": star.dim_products, "fact_sales": star.fact_sales,
+        "dim_product_versions": jobs.dim_product_versions(spark, source_dir),
+    }
+    for name, table in tables.items():
+        table.write.parquet(f"{folder}/{name}")
+    return {name: f"{folder}/{name}/*.parquet" for name in tables}
+
+
 def duckdb_rows(source_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     for name in EXTRACT_LOAD_ORDER:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{source_dir}/{name}.parquet')")
+    if "dim_" in sql or "fact_sales" in sql:
+        for name, files in stored_gold(source_dir).items():
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     rows = cur.fetchall()

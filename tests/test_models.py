@@ -24,34 +24,20 @@ def test_kmeans_segments_cover_customers_and_are_reproducible(spark, sf0001):
     assert again == {r.customer_key: r.segment for r in rows}
 
 
-def test_recommendations_match_brute_force_confidence(spark):
-    # Invented purchases: customers 1-6 and products A-D.
-    bought = {1: "ABC", 2: "AB", 3: "AB", 4: "AC", 5: "BD", 6: "A"}
+def test_recommendations_follow_the_next_order(spark):
+    # Invented purchases: (customer, order, date, products).
+    orders = [(1, "a", 1, "A"), (1, "b", 2, "B"), (2, "c", 1, "A"), (2, "d", 2, "B"), (3, "e", 1, "A"), (3, "f", 2, "C"), (4, "g", 5, "A"), (5, "h", 5, "D")]
     sales = spark.createDataFrame(
-        [(c, p.lower() + " ") for c, ps in bought.items() for p in ps], "sls_cust_id bigint, sls_prd_key string"
+        [(c, p.lower() + " ", o, d) for c, o, d, ps in orders for p in ps],
+        "sls_cust_id bigint, sls_prd_key string, sls_ord_num string, sls_order_dt int",
     )
-    customers = spark.createDataFrame([(c,) for c in bought], "cst_id bigint")
+    customers = spark.createDataFrame([(c,) for c in range(1, 7)], "cst_id bigint")
     products = spark.createDataFrame([(p,) for p in "ABCD"], "prd_key string")
-    got = models.product_recommendations(sales, customers, products, top_n=2, min_share=0.1, min_confidence=0.1).collect()
-    owners = defaultdict(set)
-    for c, ps in bought.items():
-        for p in ps:
-            owners[p].add(c)
-    expected = {}
-    for c, ps in bought.items():
-        scores = {}
-        for a in ps:
-            for b in "ABCD":
-                both = len(owners[a] & owners[b])
-                if b not in ps and both / len(bought) >= 0.1 and both / len(owners[a]) >= 0.1:
-                    scores[b] = max(scores.get(b, 0), both / len(owners[a]))
-        expected[c] = scores
-    for r in got:
-        assert r.product_number not in bought[r.customer_id]
-        assert r.score == pytest.approx(expected[r.customer_id][r.product_number])
-    for c, scores in expected.items():
-        n = len([r for r in got if r.customer_id == c])
-        assert n == min(2, len(scores))
+    got = {(r.customer_id, r["rank"]): (r.product_number, round(r.score, 3)) for r in models.product_recommendations(sales, customers, products, top_n=2).collect()}
+    assert got == {
+        (1, 1): ("C", 0.333), (1, 2): ("D", 0.0), (2, 1): ("C", 0.333), (2, 2): ("D", 0.0), (3, 1): ("B", 0.667), (3, 2): ("D", 0.0),
+        (4, 1): ("B", 0.667), (4, 2): ("C", 0.333), (5, 1): ("A", 0.0), (5, 2): ("B", 0.0),
+    }
 
 
 def test_forecast_refits_with_numpy(spark, sf0001):

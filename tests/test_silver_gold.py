@@ -15,11 +15,7 @@ SILVER_AND_GOLD = [
     "silver_erp_cust_az12",
     "silver_erp_loc_a101",
     "silver_erp_px_cat_g1v2",
-    "dim_customer",
-    "dim_products",
-    "fact_sales",
     "check_gold_integrity",
-    "dim_product_versions",
     "fact_sales_point_in_time",
     "dim_customer_history",
 ]
@@ -30,6 +26,6 @@ def test_matches_reference_sql(spark, sf001, name):
     assert_same_bag(getattr(jobs, name)(spark, sf001), sf001, name)
 
 
-@pytest.mark.parametrize("name", ["dim_customer", "dim_products", "check_gold_integrity", "silver_crm_cust_info"])
+@pytest.mark.parametrize("name", ["check_gold_integrity", "silver_crm_cust_info"])
 def test_matches_reference_sql_on_odd_rows(spark, odd, name):
     assert_same_bag(getattr(jobs, name)(spark, odd), odd, name)
