@@ -1,6 +1,6 @@
 """Table operators (``DataFrame -> DataFrame``) shared by the silver and gold builders."""
 
-from strata.operators.lookup import broadcast_if_small, left_lookup
+from strata.operators.lookup import left_lookup
 from strata.operators.numbering import assign_sequence
 from strata.operators.ranking import Order, latest_per_key, top_one_per_key
 from strata.operators.relational import drop_null_keys, open_versions, project_columns
@@ -9,7 +9,6 @@ from strata.operators.versions import derive_end_date
 __all__ = [
     "Order",
     "assign_sequence",
-    "broadcast_if_small",
     "derive_end_date",
     "drop_null_keys",
     "open_versions",

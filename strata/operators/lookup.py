@@ -1,24 +1,11 @@
-"""Left lookups against dimensions and reference tables."""
+"""Left lookups against dimensions and reference tables.
+
+No join is hinted: adaptive execution broadcasts a side once it knows its real size.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-# Largest number of rows a lookup table may have to be shipped whole to every
-# task.  The check is a row count of an already materialised (or tiny) table.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only when the table is proven small by counting it.
-
-    Above the limit the table is joined by a shuffle, and adaptive execution can
-    still switch to a broadcast once it sees the real size.
-    """
-    if df.limit(row_limit + 1).count() <= row_limit:
-        return F.broadcast(df)
-    return df
 
 
 def left_lookup(left: DataFrame, right: DataFrame, condition: Column) -> DataFrame:

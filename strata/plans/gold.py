@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.cleanse import resolve_gender
 from strata.functions.keys import match_key
-from strata.operators.lookup import broadcast_if_small, left_lookup
+from strata.operators.lookup import left_lookup
 from strata.operators.numbering import assign_sequence
 from strata.operators.ranking import Order, top_one_per_key
 from strata.operators.relational import open_versions, project_columns
@@ -32,15 +32,12 @@ FACT_COLUMNS = (
 
 
 def _category_lookup(categories: DataFrame) -> DataFrame:
-    """Category attributes keyed for matching; the category list does not grow with the
-    business, but it is still counted before it is broadcast."""
-    return broadcast_if_small(
-        categories.select(
-            match_key("id").alias("_cat_key"),
-            F.col("cat").alias("category"),
-            F.col("subcat").alias("subcategory"),
-            "maintenance",
-        )
+    """Category attributes keyed for matching."""
+    return categories.select(
+        match_key("id").alias("_cat_key"),
+        F.col("cat").alias("category"),
+        F.col("subcat").alias("subcategory"),
+        "maintenance",
     )
 
 

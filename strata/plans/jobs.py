@@ -12,11 +12,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.config import DEFAULT_AS_OF, scratch_path
+from strata.config import DEFAULT_AS_OF
 from strata.plans import approximate, baskets, gold, models, pipeline, quality, reports, silver
 from strata.plans.star import star_from_extracts
 from strata.sources.extracts import SILVER_SCHEMAS, read_extract, read_extracts
-from strata.sources.warehouse import Warehouse
+from strata.sources.warehouse import Warehouse, open_warehouse
 
 
 # Silver ----------------------------------------------------------------------
@@ -24,7 +24,7 @@ from strata.sources.warehouse import Warehouse
 
 def _refill_silver(spark: SparkSession, name: str, df: DataFrame, warehouse_dir: str | None) -> DataFrame:
     """Empty and refill one silver table with ``df`` (atomically) and return its contents."""
-    warehouse = Warehouse(spark, warehouse_dir or scratch_path(spark, "warehouse"))
+    warehouse = open_warehouse(spark, warehouse_dir)
     warehouse.create_namespaces()
     warehouse.replace("silver", name, df, SILVER_SCHEMAS[name])
     return warehouse.table("silver", name)
@@ -89,7 +89,7 @@ def published_star(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, objects=("dim_customer", "dim_products", "fact_sales")
 ) -> Warehouse:
     """Clean the extracts, then store and publish gold objects in a warehouse."""
-    warehouse = Warehouse(spark, warehouse_dir or scratch_path(spark, "warehouse"))
+    warehouse = open_warehouse(spark, warehouse_dir)
     pipeline.publish_gold(warehouse, silver.build_silver(read_extracts(spark, source_dir)), tuple(objects))
     return warehouse
 
@@ -205,7 +205,9 @@ def product_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def product_cost_segments(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.product_cost_segments(star_from_extracts(spark, source_dir))
+    products = silver.silver_crm_prd_info(read_extract(spark, source_dir, "crm_prd_info"))
+    categories = silver.silver_erp_px_cat_g1v2(read_extract(spark, source_dir, "erp_px_cat_g1v2"))
+    return reports.product_cost_segments(gold.dim_products(products, categories))
 
 
 def new_vs_returning_customers(spark: SparkSession, source_dir: str) -> DataFrame:

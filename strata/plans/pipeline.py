@@ -30,7 +30,7 @@ from strata.sources.extracts import (
     SILVER_LOAD_ORDER,
     SILVER_SCHEMAS,
 )
-from strata.sources.warehouse import AUDIT, EXPORTS, Warehouse
+from strata.sources.warehouse import AUDIT, Warehouse
 
 AUDIT_TABLE = "load_audit"
 REJECTS_TABLE = "load_rejects"
@@ -115,7 +115,7 @@ def recreate_layer_tables(warehouse: Warehouse) -> DataFrame:
     rows = []
     for layer, schemas in layout:
         for name in schemas:
-            for pos, col in enumerate(warehouse.spark.catalog.listColumns(Warehouse.qualified(layer, name)), start=1):
+            for pos, col in enumerate(warehouse.spark.catalog.listColumns(warehouse.qualified(layer, name)), start=1):
                 rows.append((layer, name, pos, col.name, col.dataType))
     schema = "layer string, table_name string, position int, column_name string, data_type string"
     return warehouse.spark.createDataFrame(rows, schema)
@@ -147,13 +147,13 @@ def load_bronze(
             accepted = observed.where(F.col("_reject").isNull()).select(*[f.name for f in schema.fields])
             location, rows = warehouse.write_version("bronze", name, accepted, schema)
             rejected = int(counter.get["rejected"])
+            if rejected:
+                kept = parsed.rejects.select(F.lit(run.run_id).alias("run_id"), F.lit(name).alias("table_name"), "line", "reason")
+                warehouse.append(AUDIT, REJECTS_TABLE, kept, REJECTS_SCHEMA)
             if rejected > max_errors:
                 warehouse.empty("bronze", name, schema)
                 raise LoadFailed(f"{name}: {rejected} rejected lines exceed the limit of {max_errors}")
             warehouse.commit_version("bronze", name, location, schema)
-            if rejected:
-                kept = parsed.rejects.select(F.lit(run.run_id).alias("run_id"), F.lit(name).alias("table_name"), "line", "reason")
-                warehouse.append(AUDIT, REJECTS_TABLE, kept, REJECTS_SCHEMA)
             run.record(StepResult("bronze", name, index + 1, "loaded", rows, rejected, _elapsed(start)))
         except Exception as exc:
             run.record(StepResult("bronze", name, index + 1, "failed", 0, rejected, _elapsed(start), str(exc)))
@@ -283,8 +283,7 @@ def export_fact_sales_by_month(warehouse: Warehouse, fact: DataFrame, name: str
         + [T.StructField("order_year", T.IntegerType()), T.StructField("order_month", T.IntegerType())]
     )
     dated = fact.withColumn("order_year", F.year("order_date")).withColumn("order_month", F.month("order_date"))
-    warehouse.replace_partitioned(EXPORTS, name, dated, schema, ["order_year", "order_month"])
-    return warehouse.table(EXPORTS, name).select(*[f.name for f in schema.fields])
+    return warehouse.export_partitioned(name, dated, schema, ["order_year", "order_month"])
 
 
 def _outcome(spark: SparkSession, run: LoadRun, layer: str, rows_name: str, with_rejects: bool = False) -> DataFrame:

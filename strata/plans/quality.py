@@ -249,16 +249,10 @@ def dq_dimension_key_fanout(star: Star) -> DataFrame:
     """Natural keys on more than one row of a gold dimension and the facts those rows carry."""
     cust_nk = star.dim_customer.select("customer_key", F.col("customer_id").cast("string").alias("natural_key"))
     prod_nk = star.dim_products.select("product_key", match_key("product_number").alias("natural_key"))
-    facts_per_customer = (
-        star.fact_sales.where(F.col("customer_key").isNotNull())
-        .groupBy("customer_key")
-        .agg(F.count(F.lit(1)).alias("_facts"))
-    )
-    facts_per_product = (
-        star.fact_sales.where(F.col("product_key").isNotNull())
-        .groupBy("product_key")
-        .agg(F.count(F.lit(1)).alias("_facts"))
-    )
+    # Counted by both keys once; the two sums reuse that shuffle.
+    counted = star.fact_sales.groupBy("customer_key", "product_key").agg(F.count(F.lit(1)).alias("_facts"))
+    facts_per_customer = counted.groupBy("customer_key").agg(F.sum("_facts").alias("_facts"))
+    facts_per_product = counted.groupBy("product_key").agg(F.sum("_facts").alias("_facts"))
 
     def fanout(nk: DataFrame, key: str, facts: DataFrame, dimension: str) -> DataFrame:
         dup = nk.groupBy("natural_key").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)

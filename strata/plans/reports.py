@@ -195,12 +195,17 @@ def category_share_of_sales(star: Star) -> DataFrame:
 
 def sales_rollup_cube(star: Star) -> DataFrame:
     """Revenue and lines for every combination of category, country and order year,
-    with ``level`` telling rolled-up columns (4 category, 2 country, 1 year) from NULL values."""
+    with ``level`` telling rolled-up columns (4 category, 2 country, 1 year) from NULL values.
+
+    Facts are summed by the three columns first, so that only those few rows are repeated
+    for the eight combinations."""
     joined = star.fact_with(product=("category",), customer=("country",))
+    finest = joined.groupBy("category", "country", F.year("order_date").alias("order_year")).agg(
+        revenue().alias("revenue"), F.count(F.lit(1)).alias("lines")
+    )
     return (
-        joined.withColumn("order_year", F.year("order_date"))
-        .cube("category", "country", "order_year")
-        .agg(F.grouping_id().cast("int").alias("level"), revenue().alias("revenue"), F.count(F.lit(1)).alias("lines"))
+        finest.cube("category", "country", "order_year")
+        .agg(F.grouping_id().cast("int").alias("level"), revenue("revenue").alias("revenue"), F.sum("lines").alias("lines"))
         .select("category", "country", F.col("order_year").cast("int"), "level", "revenue", "lines")
     )
 
@@ -399,8 +404,8 @@ def product_report(star: Star) -> DataFrame:
     )
 
 
-def product_cost_segments(star: Star) -> DataFrame:
-    """Products of the dimension per cost band."""
+def product_cost_segments(products: DataFrame) -> DataFrame:
+    """Rows of the product dimension per cost band."""
     cost = F.col("cost")
     band = (
         F.when(cost.isNull(), "unknown")
@@ -409,7 +414,7 @@ def product_cost_segments(star: Star) -> DataFrame:
         .when(cost <= 1000, "500-1000")
         .otherwise("Above 1000")
     )
-    return star.dim_products.groupBy(band.alias("cost_range")).agg(F.count(F.lit(1)).alias("products"))
+    return products.groupBy(band.alias("cost_range")).agg(F.count(F.lit(1)).alias("products"))
 
 
 def _customer_months(star: Star) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from strata.config import DEFAULT_AS_OF
 from strata.plans import gold, silver
 from strata.sources.extracts import read_extracts
+from strata.sources.warehouse import Warehouse
 
 
 @dataclass
@@ -60,3 +61,8 @@ def star_from_extracts(
 ) -> Star:
     """Read the raw extracts under ``source_dir``, clean them and build the star."""
     return build_star(silver.build_silver(read_extracts(spark, source_dir), as_of, strict=strict))
+
+
+def star_from_warehouse(warehouse: Warehouse) -> Star:
+    """The star as stored in the warehouse's gold tables."""
+    return Star(*(warehouse.table("gold", name) for name in ("dim_customer", "dim_products", "fact_sales")))

@@ -2,8 +2,9 @@
 
 The extracts are comma-separated with one header line, bound to the schema by
 position.  Quotes are ordinary data, padding is kept and an empty field is
-NULL.  A line is rejected when its field count is wrong, a value does not
-convert to its column type, or a text value is longer than the source allows.
+NULL.  A line is rejected when its field count is wrong (a blank line has one
+field), a value does not convert to its column type, or a text value is longer
+than the source allows.
 Lines are split and converted with native expressions, so the whole check runs
 inside the scan's tasks.
 """
@@ -18,10 +19,6 @@ from pyspark.sql import types as T
 
 from strata.sources.extracts import MAX_TEXT_LENGTH
 
-# A separator that never occurs in the extracts, so the CSV reader hands over
-# each line whole (it still skips the header line of every file).
-_WHOLE_LINE = "\u0001"
-
 
 @dataclass
 class CsvRead:
@@ -30,29 +27,26 @@ class CsvRead:
     checked: DataFrame  # every line with its typed fields and reason (NULL when accepted)
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of the extract's files, whole and as written, but for their headers.
+
+    All files of an extract begin with the same header, so one line is read to know it.
+    """
+    lines = spark.read.text(path).withColumnRenamed("value", "line")
+    at_start = F.col("_metadata.file_block_start") == 0
+    header = lines.where(at_start).first()
+    return lines if header is None else lines.where(~(at_start & (F.col("line") == header.line)))
+
+
 def read_source_csv(
     spark: SparkSession, path: str, schema: T.StructType, max_text_length: int = MAX_TEXT_LENGTH
 ) -> CsvRead:
     """Parse an extract into accepted rows and rejected lines with a reason.
 
-    Nothing is computed here; ``checked`` lets a caller count rejects while it
+    Only the header is read here; ``checked`` lets a caller count rejects while it
     writes the accepted rows, in one pass over the file.
     """
-    lines = (
-        spark.read.schema("line string")
-        .option("header", "true")
-        .option("sep", _WHOLE_LINE)
-        .option("quote", "")
-        .option("escape", "")
-        .option("comment", "")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .option("nullValue", None)
-        .option("emptyValue", "")
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-        .where(F.col("line").isNotNull())
-    )
+    lines = read_lines(spark, path)
     n = len(schema.fields)
     fields = F.split(F.col("line"), ",", -1)
     parsed = lines.select("line", fields.alias("_f"))

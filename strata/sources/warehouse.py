@@ -1,5 +1,8 @@
-"""The layered warehouse: namespaces ``bronze``, ``silver``, ``gold`` (plus ``audit`` and
-``exports``) whose tables are Parquet folders under one root.
+"""The layered warehouse: namespaces ``bronze``, ``silver``, ``gold`` (plus ``audit``,
+``exports`` and ``reporting``) whose tables are Parquet folders under one root.
+
+Several warehouses can share a catalog when each has a name, which then begins the names
+of its namespaces.  A table that belongs to another root is never read or replaced.
 
 Every replacement writes a complete new version folder and only then repoints
 the catalog entry at it, so a failed or interrupted write never leaves a
@@ -17,9 +20,16 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.config import scratch_path
+
 LAYERS = ("bronze", "silver", "gold")
 AUDIT = "audit"
 EXPORTS = "exports"
+REPORTING = "reporting"
+
+
+class ForeignTable(RuntimeError):
+    """The catalog's table of this name belongs to another warehouse."""
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -32,69 +42,53 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 class Warehouse:
-    """Tables of the three layers under ``root``, registered in the session catalog."""
+    """Tables of the three layers under ``root``, registered in the session catalog.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With a ``name``, the namespaces are ``<name>_bronze`` and so on.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, name: str = ""):
         self.spark = spark
         self.root = root.rstrip("/")
-        # Current location of each table this object has written or looked up.
-        self._locations: dict[str, str] = {}
+        self.name = name
 
     # Catalog ---------------------------------------------------------------
 
     def create_namespaces(self) -> None:
-        for ns in (*LAYERS, AUDIT, EXPORTS):
-            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {ns}")
+        for layer in (*LAYERS, AUDIT, EXPORTS, REPORTING):
+            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace(layer)}")
 
-    @staticmethod
-    def qualified(layer: str, table: str) -> str:
-        return f"{layer}.{table}"
+    def namespace(self, layer: str) -> str:
+        return f"{self.name}_{layer}" if self.name else layer
 
-    def exists(self, layer: str, table: str) -> bool:
-        """True when the catalog entry exists and belongs to this warehouse's root.
+    def qualified(self, layer: str, table: str) -> str:
+        return f"{self.namespace(layer)}.{table}"
 
-        One session may hold several warehouses (say, a production root and a
-        test root); an entry pointing at another root is not this table.
-        """
-        name = self.qualified(layer, table)
-        if not self.spark.catalog.tableExists(name):
-            self._locations.pop(name, None)
+    def exists(self, layer: str, table: str) -> bool:
+        """Whether the table is in the catalog; one of another root raises ``ForeignTable``."""
+        if not self.spark.catalog.tableExists(self.qualified(layer, table)):
             return False
-        return self._under_root(self.location(layer, table))
-
-    def _under_root(self, location: str) -> bool:
-        path = location.split(":", 1)[1] if location.startswith("file:") else location
-        return path.startswith(self.root + "/") or location.startswith(self.root + "/")
+        self.location(layer, table)
+        return True
 
     def table(self, layer: str, table: str) -> DataFrame:
+        self.location(layer, table)
         return self.spark.table(self.qualified(layer, table))
 
     def location(self, layer: str, table: str) -> str:
+        """The table's current folder, asked of the catalog each time since others may replace the table."""
         name = self.qualified(layer, table)
-        if name not in self._locations:
-            info = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}")
-            self._locations[name] = info.where(F.col("col_name") == "Location").first()["data_type"]
-        return self._locations[name]
+        info = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}")
+        location = info.where(F.col("col_name") == "Location").first()["data_type"]
+        path = location.split(":", 1)[1] if location.startswith("file:") else location
+        if not (path.startswith(self.root + "/") or location.startswith(self.root + "/")):
+            raise ForeignTable(f"{name} is stored at {location}, outside {self.root}; give each warehouse its own name")
+        return location
 
     def _new_version(self, layer: str, table: str) -> str:
         stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
         return f"{self.root}/{layer}/{table}/v{stamp}-{uuid.uuid4().hex[:8]}"
 
-    def _point(self, layer: str, table: str, location: str, schema: T.StructType, partitioned_by=()) -> None:
-        name = self.qualified(layer, table)
-        if self.exists(layer, table) and not partitioned_by:
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
-            self.spark.catalog.refreshTable(name)
-            self._locations[name] = location
-            return
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self._locations[name] = location
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-        partition = f" PARTITIONED BY ({', '.join(partitioned_by)})" if partitioned_by else ""
-        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet{partition} LOCATION '{location}'")
-        if partitioned_by:
-            self.spark.sql(f"MSCK REPAIR TABLE {name}")
-
     # Writes ----------------------------------------------------------------
 
     def write_version(self, layer: str, table: str, df: DataFrame, schema: T.StructType) -> tuple[str, int]:
@@ -112,7 +106,13 @@ class Warehouse:
 
     def commit_version(self, layer: str, table: str, location: str, schema: T.StructType) -> None:
         """Make a written version the table's current contents."""
-        self._point(layer, table, location, schema)
+        name = self.qualified(layer, table)
+        if self.exists(layer, table):
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+            self.spark.catalog.refreshTable(name)
+            return
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION '{location}'")
 
     def replace(self, layer: str, table: str, df: DataFrame, schema: T.StructType) -> int:
         """Empty and refill a table in one atomic step; returns the rows written."""
@@ -125,8 +125,8 @@ class Warehouse:
 
     def recreate(self, layer: str, table: str, schema: T.StructType) -> None:
         """Drop the table if present and create it empty with ``schema``."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(layer, table)}")
-        self._locations.pop(self.qualified(layer, table), None)
+        if self.exists(layer, table):
+            self.spark.sql(f"DROP TABLE {self.qualified(layer, table)}")
         self.empty(layer, table, schema)
 
     def append(self, layer: str, table: str, df: DataFrame, schema: T.StructType) -> int:
@@ -140,20 +140,33 @@ class Warehouse:
         self.spark.catalog.refreshTable(self.qualified(layer, table))
         return int(observation.get["rows"])
 
-    def replace_partitioned(
-        self, layer: str, table: str, df: DataFrame, schema: T.StructType, partition_by: list[str]
-    ) -> int:
-        """Replace a table stored in one folder per value of ``partition_by``."""
-        location = self._new_version(layer, table)
-        observation = Observation(f"{layer}_{table}_{uuid.uuid4().hex[:6]}")
-        conform(df, schema).observe(observation, F.count(F.lit(1)).alias("rows")).write.mode(
-            "errorifexists"
-        ).partitionBy(*partition_by).parquet(location)
-        self._point(layer, table, location, schema, partition_by)
-        return int(observation.get["rows"])
-
     # Views -----------------------------------------------------------------
 
     def publish_view(self, name: str, layer: str, table: str) -> None:
-        """A reporting view named ``name`` reflecting the table's current contents."""
-        self.spark.sql(f"CREATE OR REPLACE TEMP VIEW {name} AS SELECT * FROM {self.qualified(layer, table)}")
+        """A lasting view ``reporting.<name>`` of the table's current contents, for every session."""
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {self.qualified(REPORTING, name)} AS SELECT * FROM {self.qualified(layer, table)}"
+        )
+
+    def export_partitioned(self, name: str, df: DataFrame, schema: T.StructType, partition_by: list[str]) -> DataFrame:
+        """Write ``df`` in one folder per value of ``partition_by`` and return it read back.
+
+        ``exports.<name>`` is a view of the newest complete export; replacing the view
+        is one step, so readers see the earlier export or the new one.  Rows are brought
+        together by folder before writing, and adaptive execution splits large folders.
+        """
+        location = self._new_version(EXPORTS, name)
+        together = conform(df, schema).hint("rebalance", *[F.col(c) for c in partition_by])
+        together.write.mode("errorifexists").partitionBy(*partition_by).parquet(location)
+        columns = ", ".join(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema.fields)
+        view = self.qualified(EXPORTS, name)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM parquet.`{location}`")
+        return self.spark.table(view)
+
+
+def open_warehouse(spark: SparkSession, root: str | None = None) -> Warehouse:
+    """The warehouse at ``root``; without one, a new one below the session's shared
+    checkpoint folder with namespaces of its own."""
+    if root:
+        return Warehouse(spark, root)
+    return Warehouse(spark, scratch_path(spark, "warehouse"), f"scratch_{uuid.uuid4().hex[:12]}")

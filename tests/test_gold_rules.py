@@ -37,7 +37,7 @@ def test_star_keys_lookups_and_fan_out(spark):
 
 
 def test_customer_batch_keeps_untouched_ids_of_a_full_load(spark, scratch_dir):
-    warehouse = Warehouse(spark, scratch_dir)
+    warehouse = Warehouse(spark, scratch_dir, "gold_rules")
     warehouse.create_namespaces()
     bronze = {name: [] for name in BRONZE_SCHEMAS} | {"crm_cust_info": [{"cst_id": k, "cst_firstname": f" n{k}", "cst_create_date": "2020-01-01"} for k in range(5)]}
     for name, rows in bronze.items():

@@ -7,9 +7,11 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from strata.plans import pipeline
-from strata.sources.extracts import EXTRACT_LOAD_ORDER, SILVER_SCHEMAS
-from strata.sources.warehouse import Warehouse
+from strata.plans import gold, pipeline, reports
+from strata.plans.star import star_from_warehouse
+from strata.sources.csv import read_source_csv
+from strata.sources.extracts import BRONZE_SCHEMAS, EXTRACT_LOAD_ORDER, GOLD_SCHEMAS, SILVER_SCHEMAS
+from strata.sources.warehouse import ForeignTable, Warehouse
 
 HEADERS = {
     "crm_cust_info": "cst_id,cst_key,cst_firstname,cst_lastname,cst_marital_status,cst_gndr,cst_create_date",
@@ -58,7 +60,7 @@ def write_files(root, lines=LINES, extra=None):
 
 @pytest.fixture()
 def warehouse(spark, scratch_dir):
-    return Warehouse(spark, os.path.join(scratch_dir, f"wh-{uuid.uuid4().hex[:6]}"))
+    return Warehouse(spark, os.path.join(scratch_dir, "wh"), f"t{uuid.uuid4().hex[:6]}")
 
 
 def test_build_and_rerun_give_the_same_tables(spark, scratch_dir, warehouse):
@@ -75,9 +77,13 @@ def test_build_and_rerun_give_the_same_tables(spark, scratch_dir, warehouse):
         (2, "Bo", "n/a"),
     ]
     assert silver_customers[1].cst_lastname == '"Quoted"'
-    # Views reflect the stored gold tables.
-    assert spark.table("fact_sales").count() == 3
-    assert spark.table("dim_products").count() == 2
+    # Every session finds the views of the stored gold tables.
+    other = spark.newSession()
+    view = lambda name: other.table(warehouse.qualified("reporting", name))
+    assert [view(name).count() for name in ("fact_sales", "dim_products", "dim_customer")] == [3, 2, 2]
+    orphans = gold.find_orphan_facts(view("fact_sales"), view("dim_customer"), view("dim_products"))
+    assert [r.order_number for r in orphans.collect()] == ["SO2"]  # neither its product nor its customer exists
+    assert reports.order_size_distribution(star_from_warehouse(warehouse)).count() == 2
 
 
 def test_reject_budget(spark, scratch_dir, warehouse):
@@ -98,6 +104,41 @@ def test_reject_budget(spark, scratch_dir, warehouse):
     assert status["crm_prd_info"] == ("failed", True)
     assert all(status[n] == ("skipped", False) for n in EXTRACT_LOAD_ORDER[2:])
     assert warehouse.table("bronze", "crm_prd_info").count() == 0
+    assert warehouse.table("audit", "load_rejects").where(F.col("run_id") == run.run_id).count() == 11
+
+
+def test_blank_lines_and_control_characters(spark, scratch_dir):
+    for k, body in enumerate((["a,b", "", "  "], ["c\u0001d,e", "CID,CNTRY,x"])):
+        with open(os.path.join(scratch_dir, f"part-{k}.csv"), "w") as f:
+            f.write("\n".join(["CID,CNTRY", *body]) + "\n")
+    read = read_source_csv(spark, scratch_dir, BRONZE_SCHEMAS["erp_loc_a101"])
+    assert sorted(tuple(r) for r in read.rows.collect()) == [("a", "b"), ("c\u0001d", "e")]
+    assert sorted(r.line for r in read.rejects.collect()) == ["", "  ", "CID,CNTRY,x"]
+
+
+def test_warehouses_in_one_catalog_keep_to_their_own_tables(spark, scratch_dir, warehouse):
+    schema = BRONZE_SCHEMAS["erp_loc_a101"]
+    row = spark.createDataFrame([("a", "b")], schema)
+    same = Warehouse(spark, warehouse.root, warehouse.name)
+    warehouse.create_namespaces()
+    warehouse.replace("bronze", "erp_loc_a101", row, schema)
+    same.replace("bronze", "erp_loc_a101", row, schema)
+    warehouse.append("bronze", "erp_loc_a101", row, schema)
+    assert same.table("bronze", "erp_loc_a101").count() == 2
+    other = Warehouse(spark, os.path.join(scratch_dir, "other"), warehouse.name)
+    for use in (lambda: other.table("bronze", "erp_loc_a101"), lambda: other.replace("bronze", "erp_loc_a101", row, schema), lambda: other.recreate("bronze", "erp_loc_a101", schema)):
+        with pytest.raises(ForeignTable):
+            use()
+    assert warehouse.table("bronze", "erp_loc_a101").count() == 2
+
+
+def test_export_replaces_the_earlier_one(spark, warehouse):
+    fact = lambda *days: spark.createDataFrame([(day,) for day in days], "day string").select(
+        *[(F.to_date("day") if f.name == "order_date" else F.lit(None).cast(f.dataType)).alias(f.name) for f in GOLD_SCHEMAS["fact_sales"].fields]
+    )
+    pipeline.export_fact_sales_by_month(warehouse, fact("2020-01-05"))
+    again = pipeline.export_fact_sales_by_month(warehouse, fact("2021-02-01", "2021-02-01", None))
+    assert sorted((r.order_year or 0, r.order_month or 0) for r in again.collect()) == [(0, 0), (2021, 2), (2021, 2)]
 
 
 def test_impossible_date_fails_silver_and_keeps_later_tables(spark, scratch_dir, warehouse):
@@ -123,7 +164,7 @@ def test_failed_gold_publish_keeps_previous_gold(spark, scratch_dir, warehouse):
     files = write_files(os.path.join(scratch_dir, "in"))
     pipeline.build_warehouse(warehouse, files)
     before = sorted(warehouse.table("gold", "fact_sales").collect())
-    spark.sql("DROP TABLE silver.erp_loc_a101")
+    spark.sql(f"DROP TABLE {warehouse.qualified('silver', 'erp_loc_a101')}")
     with pytest.raises(Exception):
         pipeline.publish_gold(warehouse)
     assert sorted(warehouse.table("gold", "fact_sales").collect()) == before

@@ -32,14 +32,18 @@ REPORTS = [
 ]
 
 
+def report(name, star):
+    return getattr(reports, name)(star.dim_products if name == "product_cost_segments" else star)
+
+
 @pytest.mark.parametrize("name", REPORTS)
 def test_report_matches_reference_sql(spark, star_cache, sf001, name):
-    assert_same_bag(getattr(reports, name)(star_cache(sf001)), sf001, name)
+    assert_same_bag(report(name, star_cache(sf001)), sf001, name)
 
 
 @pytest.mark.parametrize("name", REPORTS)
 def test_report_on_odd_rows(spark, star_cache, odd, name):
-    assert_same_bag(getattr(reports, name)(star_cache(odd)), odd, name)
+    assert_same_bag(report(name, star_cache(odd)), odd, name)
 
 
 ATTRIBUTE_REPORTS = [
