@@ -12,6 +12,7 @@ from __future__ import annotations
 import functools
 import os
 import re
+from array import array
 
 import numpy as np
 
@@ -23,12 +24,19 @@ from strata.llm.text import Vocabulary
 
 #: Byte-level vocabularies write bytes that do not print as the characters from 256 on.
 _UNPRINTABLE = {b: 256 + k for k, b in enumerate([*range(33), *range(127, 161), 173])}
-#: A word of letters below U+0130, and marks at its end; both are split off by either kind of tokenizer.
-_PLAIN = re.compile(r"( ?)([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f]+)([.,;:!?#$%&*|()]*)")
+#: A word of letters below U+0130, and the marks that may end it; either kind of tokenizer splits between them.
+_PLAIN = re.compile(r" ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f]+")
+_MARKS = b".,;:!?#$%&*|()"
+#: Pieces, and words in them, that a worker remembers: some 250 MB when full.
+CACHED_PIECES = 900_000
 #: Texts given to the tokenizer at once.
 _ENCODE_AT_ONCE = 20_000
 
 
+def _packed(ids: list[int]) -> bytes:
+    return array("I", ids).tobytes()
+
+
 @functools.cache
 def piece_encoder(path: str, end_id: int, keeps_spaces: bool) -> PieceEncoder:
     """One encoder for all tasks of a Python worker, so that they share what it has seen."""
@@ -42,8 +50,9 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.end_id, self.keeps_spaces = end_id, keeps_spaces
-        self.flat, self.marks = np.zeros(0, np.uint32), {}
-        self.vocabulary = Vocabulary(self._describe)
+        self.merge = self.tokenizer.model.tokenize
+        self.flat, self.words, self.marks = np.zeros(0, np.uint32), {}, {}
+        self.vocabulary = Vocabulary(self._describe, CACHED_PIECES)
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [
@@ -52,41 +61,50 @@ class PieceEncoder:
             for e in self.tokenizer.encode_batch(texts[k : k + _ENCODE_AT_ONCE], add_special_tokens=False)
         ]
 
-    def _merged(self, text: str) -> list[int]:
+    def _merged(self, text: str) -> bytes:
         """The ids of a text that the tokenizer would not split."""
         shown = text.replace(" ", "\u0120") if text.isascii() else text.encode().decode("latin-1").translate(_UNPRINTABLE)
-        return [t.id for t in self.tokenizer.model.tokenize(shown)]
+        return _packed([t.id for t in self.merge(shown)])
 
-    def _piece_ids(self, pieces: list[str]) -> list[list[int]]:
+    def _piece_ids(self, pieces: list[bytes]) -> list[bytes]:
+        """Words are merged once, whatever marks follow them."""
         ids, others = [], []
+        if len(self.words) > CACHED_PIECES:
+            self.words.clear()
         for piece in pieces:
-            plain = _PLAIN.fullmatch(piece)
-            if plain is None:
-                others.append(len(ids))
-                ids.append([])
-                continue
-            space, word, marks = plain.groups()
-            own = self._merged(space + word if self.keeps_spaces else word.lower())
-            if marks:
+            word = piece.rstrip(_MARKS)
+            own = self.words.get(word)
+            if own is None:
+                text = word.decode("utf-8", "replace")
+                if _PLAIN.fullmatch(text) is None:
+                    others.append(len(ids))
+                    ids.append(b"")
+                    continue
+                own = self.words[word] = self._merged(text if self.keeps_spaces else text.lower())
+            if len(word) < len(piece):
+                marks = piece[len(word) :]
                 if marks not in self.marks:
-                    self.marks[marks] = self._merged(marks)
-                own = own + self.marks[marks]
+                    self.marks[marks] = self._merged(marks.decode())
+                own += self.marks[marks]
             ids.append(own)
-        for k, own in zip(others, self._ids([pieces[k] for k in others])):
-            ids[k] = own
+        for k, own in zip(others, self._ids([pieces[k].decode("utf-8", "replace") for k in others])):
+            ids[k] = _packed(own)
         return ids
 
     def _describe(self, pieces: list[bytes]) -> dict[str, np.ndarray]:
         if len(pieces) == len(self.vocabulary):  # the vocabulary is new or starts anew
             self.flat, self.marks = np.zeros(0, np.uint32), {}
-        text = [p.decode("utf-8", "replace") for p in pieces]
-        ids = self._piece_ids(text)
-        length = np.fromiter(map(len, ids), np.int64, len(ids))
-        start = len(self.flat) + np.concatenate([[0], np.cumsum(length)[:-1]]).astype(np.int64) if ids else length
-        self.flat = np.concatenate([self.flat, np.fromiter((x for i in ids for x in i), np.uint32, int(length.sum()))])
-        bodies = [t.removeprefix(" ") for t in text]
-        odd = [b != "\n" and (not b or b != b.strip()) for b in bodies]  # white space that may belong to a longer run
-        return {"start": start, "length": length, "odd": np.array(odd, bool)}
+        ids = self._piece_ids(pieces)
+        length = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        start = len(self.flat) + np.cumsum(length) - length
+        self.flat = np.concatenate([self.flat, np.frombuffer(b"".join(ids), np.uint32)])
+        odd = np.zeros(len(pieces), bool)  # white space that may belong to a longer run
+        for k, piece in enumerate(pieces):
+            if piece.removeprefix(b" ").isalpha():
+                continue
+            body = piece.decode("utf-8", "replace").removeprefix(" ")
+            odd[k] = body != "\n" and (not body or body != body.strip())
+        return {"start": start, "length": length, "odd": odd}
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after another, each text followed by the end id, and the texts' bounds."""

@@ -48,12 +48,13 @@ def document_key(documents: DataFrame, doc: str, text: str) -> list[Column]:
 class Vocabulary(dict):
     """Numbers words in order of appearance; ``columns[name][number]`` describes each.
 
-    ``describe`` gets the new words and returns one array per column name.
+    ``describe`` gets the new words and returns one array per column name.  Beyond ``limit``
+    words it starts anew.
     """
 
-    def __init__(self, describe: Callable[[list], dict[str, np.ndarray]]):
+    def __init__(self, describe: Callable[[list], dict[str, np.ndarray]], limit: int = VOCABULARY_LIMIT):
         super().__init__()
-        self.describe = describe
+        self.describe, self.limit = describe, limit
         self.columns: dict[str, np.ndarray] = {}
         self._new: list = []
 
@@ -63,7 +64,7 @@ class Vocabulary(dict):
         return number
 
     def number(self, words: list) -> np.ndarray:
-        if len(self) > VOCABULARY_LIMIT:
+        if len(self) > self.limit:
             self.clear()
             self.columns = {}
         numbers = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
