@@ -88,6 +88,21 @@ def test_decontamination_finds_other_numbers_and_names(spark, docs):
     assert decontamination.find_leaks(docs(texts), benchmark.where("item_id > 7")).count() == 0
 
 
+def test_decontamination_finds_parts_and_items_without_plain_words(spark, docs):
+    passage = prose(21, 59)
+    part = " ".join(passage.split()[9:49])
+    numbered = "the sum of 3 and 5 is added to the price of 8 pears and then " + prose(22, 60)
+    items = [(1, passage), (2, "Who wrote Hamlet?"), (3, "Great Expectations By Charles Dickens Penguin Books London"), (4, numbered)]
+    texts = [
+        f"{prose(23)} {part} {prose(24)}", "They asked who wrote Hamlet and left.", "Who wrote Macbeth?",
+        "See Great Expectations by Charles Dickens, Penguin Books, London.", "See Great Adventures By Charles Darwin Penguin Books Leeds.",
+        "Here the sum of 4 and 6 is added to the price of 9 pears and then more", " ".join(passage.split()[:12]),
+    ]
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    found = {(r.doc_id, r.item_id, r.reparameterised) for r in decontamination.find_leaks(docs(texts), benchmark).collect()}
+    assert found == {(0, 1, False), (1, 2, False), (3, 3, False), (5, 4, True)}
+
+
 # The keys below are made up for the test.
 def test_secrets_are_masked_and_numbers_stay(docs):
     rng = random.Random(1)
