@@ -3,9 +3,10 @@
 Candidates are runs of at least ``MIN_LENGTH`` key characters with a digit in them.  The
 forest judges each by its length, changes between letters and digits, distinct
 characters, the share that dictionary words cover, whether it is part of a path or
-address, and the words next to it.  It is trained from labelled findings; at most
-``MAX_TRAINING_ROWS`` of them, those of least hash.  :func:`certain_labels` labels the
-findings that their form decides, for corpora that nobody has labelled.
+address, and the words next to it.  It is trained from distinct labelled findings; at most
+``MAX_TRAINING_ROWS`` of each label, those of least hash, weighted to stand for all.
+:func:`certain_labels` labels the findings that their form decides, for corpora that
+nobody has labelled.
 
 Everything runs as DataFrame operations and Spark's own forest.  Null and empty texts
 have no candidates.  A text may hold the same candidate several times; each is judged.
@@ -93,13 +94,19 @@ def certain_labels(found: DataFrame) -> DataFrame:
 def train(labelled: DataFrame) -> RandomForestClassificationModel | float:
     """A forest from labelled findings, or their one label."""
     spark = labelled.sparkSession
-    rows = labelled.select("label", array_to_vector(finding_features()).alias("features"), F.xxhash64("found", "before", "after").alias("draw"))
-    rows = rows.orderBy("draw").limit(MAX_TRAINING_ROWS).drop("draw").checkpoint()
-    labels = [r.label for r in rows.select("label").distinct().collect()]  # two at most
-    if len(labels) < 2:
-        return labels[0] if labels else 0.0
+    distinct = labelled.select(F.col("label").cast("double").alias("label"), "found", "before", "after").distinct()
+    rows = distinct.select("label", array_to_vector(finding_features()).alias("features"), F.xxhash64("found", "before", "after").alias("draw")).checkpoint()
+    counts = {r["label"]: r["count"] for r in rows.where("label is not null").groupBy("label").count().collect()}  # two at most
+    if len(counts) < 2:
+        return next(iter(counts), 0.0)
+    # Drawn for each label, so that a rare one is never left out.
+    drawn = [
+        rows.where(F.col("label") == label).orderBy("draw").limit(MAX_TRAINING_ROWS).withColumn("weight", F.lit(max(1.0, n / MAX_TRAINING_ROWS)))
+        for label, n in sorted(counts.items())
+    ]
+    rows = drawn[0].unionAll(drawn[1]).drop("draw").checkpoint()
     path = scratch_path(spark, "secret-forest")
-    RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=5).fit(rows).write().save(path)
+    RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=5, weightCol="weight").fit(rows).write().save(path)
     return RandomForestClassificationModel.load(path)  # without the training summary, which holds the session
 
 

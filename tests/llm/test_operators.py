@@ -114,6 +114,13 @@ def test_secrets_are_masked_and_numbers_stay(docs):
     assert all(out[30 + k] == n for k, n in enumerate(numbers + ODD))
 
 
+# The keys below are made up for the test.
+def test_rare_label_stays_in_a_bounded_sample(docs, monkeypatch):
+    monkeypatch.setattr(secret_scan, "MAX_TRAINING_ROWS", 5)
+    rows = docs([f"Order {10**15 + k} was sent" for k in range(300)] + ["Order 2000000000000000 was sent"] * 50 + [f'token = "{"9f3a7c" * 6}"'])
+    assert not isinstance(secret_scan.train(secret_scan.certain_labels(secret_scan.findings(rows))), float)
+
+
 def test_quality_model_on_held_out_texts(docs):
     good = [prose(k, 50) for k in range(120)]
     bad = [" ".join(f"{w}%%%" for w in prose(k + 500, 50).split()) for k in range(120)]
