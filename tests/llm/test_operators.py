@@ -114,6 +114,20 @@ def test_secrets_are_masked_and_numbers_stay(docs):
     assert all(out[30 + k] == n for k, n in enumerate(numbers + ODD))
 
 
+# The keys and passwords below are made up for the test.
+def test_short_and_assigned_secrets_are_masked(docs):
+    rng = random.Random(2)
+    key = lambda n, letters="0123456789abcdef": "".join(rng.choice(letters) for _ in range(n))
+    usual = [f'{prose(k, 9)} token = "{key(40)}7a" {prose(k + 50, 9)}' for k in range(30)]
+    numbers = [f"Order {rng.randrange(10**15, 10**16)} was sent. The secret: patience and care. Password: required for all." for _ in range(30)]
+    secrets = ["hunter2horse", "qwzrtplkmnbvcxyqwrtz", "AKIA" + key(16, "ABCDEFGH2345"), key(32) + "5b", key(30) + "6c", "blorp"]
+    forms = ['password: "{}"', 'api_key = "{}"', "AWS_ACCESS_KEY_ID={}", "API_KEY={}", "https://host.example/a?token={}&b=1", 'the blorpings. password="{}"']
+    texts = [f"{prose(k)} {form.format(secret)} {prose(k + 9)}" for k, (form, secret) in enumerate(zip(forms, secrets))]
+    out = [r.text for r in secret_scan.mask_secrets(docs(texts + numbers + usual)).orderBy("doc_id").collect()]
+    assert out[:6] == [t.replace(s, secret_scan.MASK) if s != "blorp" else t.replace('"blorp"', f'"{secret_scan.MASK}"') for t, s in zip(texts, secrets)]
+    assert out[6:36] == numbers
+
+
 # The keys below are made up for the test.
 def test_rare_label_stays_in_a_bounded_sample(docs, monkeypatch):
     monkeypatch.setattr(secret_scan, "MAX_TRAINING_ROWS", 5)
