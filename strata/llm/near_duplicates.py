@@ -2,13 +2,13 @@
 
 A document is the set of its five-word shingles; a text of one to four words is one
 shingle.  Documents with equal sets are copies and go on as one.  Each of ``TREES``
-prefix trees sorts the sets by ``DEPTH`` MinHash values.  Matched prefixes are shortened
-from the full depth until two sets of Jaccard similarity ``SIMILARITY`` share a prefix in
-some tree with at least the ``RECALL`` wanted (:func:`prefix_length`).
+trees sorts the sets by a prefix of ``PREFIX`` MinHash values, a fixed length: two sets of
+Jaccard similarity ``SIMILARITY`` share one in some tree with a chance of 99.997 %.
 
-Within a shared prefix a set is compared by signature with the first set of its kind,
-not with all others: a first pass does so inside each input partition, so of a very
-large group only its leaders are shuffled.  The resulting groups are then verified
+Within a shared prefix a set is compared by signature with the first set of each kind,
+its leaders, not with all others: a first pass does so inside each input partition, so
+of a very large group only the leaders are compared again.  Groups with a set between
+them are joined.  The resulting groups are then verified
 exactly: all shingles of their texts are compared, in blocks of ``BLOCK`` sets where a
 group is larger.  Links are counted, not listed, since they grow with the square of a
 group.
@@ -32,20 +32,13 @@ from strata.llm.components import connected_components
 
 SHINGLE = 5
 SIMILARITY = 0.8
-RECALL = 0.98
-TREES, DEPTH = 10, 8
+TREES, PREFIX = 20, 4
 #: Signatures that agree less than this are not compared exactly: four standard errors below SIMILARITY.
 LOOSE = 0.6
+#: What a set still shares with a leader if a set of SIMILARITY to it shares LOOSE: distances add up.
+BETWEEN = LOOSE + SIMILARITY - 1
 BLOCK = 1000
-_SEEDS = T.mixed(np.arange(1, 2 * TREES * DEPTH + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)).reshape(2, -1)
-
-
-def prefix_length(similarity: float = SIMILARITY, recall: float = RECALL) -> int:
-    """The longest prefix that sets of this similarity share in some tree with this chance."""
-    length = DEPTH
-    while length > 1 and 1 - (1 - similarity**length) ** TREES < recall:
-        length -= 1
-    return length
+_SEEDS = T.mixed(np.arange(1, 2 * TREES * PREFIX + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)).reshape(2, -1)
 
 
 def shingle_sets(texts: list[bytes], vocabulary: T.Vocabulary) -> tuple[np.ndarray, np.ndarray]:
@@ -72,7 +65,6 @@ def _signed(codes: np.ndarray) -> pa.Array:
 
 def sketches(documents: DataFrame, doc: str, text: str) -> DataFrame:
     """(doc, hash, set, shingles, signature, prefixes): what the forest needs of each document."""
-    length = prefix_length()
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = T.Vocabulary(T.codes_of)
@@ -86,8 +78,8 @@ def sketches(documents: DataFrame, doc: str, text: str) -> DataFrame:
                         least[k, some] = np.minimum.reduceat((shingles ^ _SEEDS[0, k]) * (_SEEDS[1, k] | np.uint64(1)), bounds[some])
                 running = np.concatenate([[np.uint64(0)], np.cumsum(T.mixed(shingles), dtype=np.uint64)])
                 key = T.mixed(running[bounds[1:]] - running[bounds[:-1]] + np.diff(bounds).astype(np.uint64))
-                trees = least.reshape(TREES, DEPTH, -1)[:, :length]
-                prefix = np.stack([T.window_hashes(np.append(t[:, k], np.uint64(n)), length + 1)[0] for k in range(len(texts)) for n, t in enumerate(trees)])
+                trees = least.reshape(TREES, PREFIX, -1)
+                prefix = np.stack([T.window_hashes(np.append(t[:, k], np.uint64(n)), PREFIX + 1)[0] for k in range(len(texts)) for n, t in enumerate(trees)])
                 signature = np.ascontiguousarray((T.mixed(least) >> np.uint64(56)).astype(np.uint8).T)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[first : first + len(texts)], pa.array(list(map(T.text_hash, texts)), pa.int64()), _signed(key), pa.array(np.diff(bounds)),
@@ -104,9 +96,9 @@ def follow_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     """Gives each set the first earlier one with its prefix and a similar signature as leader.
 
     Rows come sorted by prefix.  Leaders stay without one; rows that have one pass through.
+    Two leaders with a set between them get a row of their own, with one as leader of the other.
     """
     names = ["prefix", "set", "signature", "leader"]
-    kinds = [pa.int64(), pa.int64(), pa.binary(), pa.int64()]
     held = None  # leaders of the prefix at which the last batch ended
     for batch in batches:
         done = batch.filter(pc.is_valid(batch.column("leader")))
@@ -121,24 +113,32 @@ def follow_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         if held is not None and held[0][0] == prefix[0]:
             prefix, sets, signature = (np.concatenate([a, b]) for a, b in zip(held, (prefix, sets, signature)))
         old = len(prefix) - new
-        leader, is_leader = np.zeros(len(prefix), np.int64), np.zeros(len(prefix), bool)
-        left = np.arange(len(prefix))
-        while len(left):
-            begins = np.ones(len(left), bool)
-            begins[1:] = prefix[left][1:] != prefix[left][:-1]
-            first = left[np.maximum.accumulate(np.where(begins, np.arange(len(left)), 0))]
-            is_leader[left[begins]] = True
-            alike = (signature[left] == signature[first]).mean(1) >= LOOSE
-            follows = alike & ~begins
-            leader[left[follows]] = sets[first[follows]]
-            left = left[~begins & ~alike]
+        group = np.concatenate([[0], np.cumsum(prefix[1:] != prefix[:-1])])
+        leads = np.full(len(prefix), -1)  # the row that leads each row
+        between = []
+        while len(left := np.flatnonzero(leads < 0)):
+            first = np.full(group[-1] + 1, -1)
+            first[group[left[::-1]]] = left[::-1]
+            rows = np.flatnonzero(first[group] >= 0)
+            by = first[group[rows]]
+            alike = (signature[rows] == signature[by]).mean(1)
+            follows = (leads[rows] < 0) & (alike >= LOOSE)
+            leads[rows[follows]] = by[follows]
+            near = ~follows & (alike >= BETWEEN)
+            between.append(np.stack([rows[near], by[near]]))
+        is_leader = leads == np.arange(len(prefix))
+        one, other = np.concatenate(between, axis=1)
+        one, other = np.unique(np.sort(np.stack([leads[one], other]), axis=0), axis=1)
+        joined = (one != other) & (other >= old)  # earlier leaders were joined with the last batch
+        one, other = one[joined], other[joined]
         last = is_leader & (prefix == prefix[-1])
         held = prefix[last], sets[last], signature[last]
         # Leaders held from the last batch were passed on then.
-        leads = is_leader[old:]
-        values = [prefix[old:], sets[old:], [s.tobytes() if k else None for s, k in zip(signature[old:], leads)], leader[old:]]
+        lead = np.concatenate([is_leader[old:], np.zeros(len(one), bool)])
+        rows, by = np.concatenate([np.arange(old, len(prefix)), other]), np.concatenate([leads[old:], one])
+        signatures = [signature[k].tobytes() if own else None for k, own in zip(rows, lead)]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(values[0]), pa.array(values[1]), pa.array(values[2], kinds[2]), pa.array(values[3], mask=leads)], names=names
+            [pa.array(prefix[rows]), pa.array(sets[rows]), pa.array(signatures, pa.binary()), pa.array(sets[by], mask=lead)], names=names
         )
 
 

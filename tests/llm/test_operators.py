@@ -75,6 +75,26 @@ def test_near_duplicates_match_brute_force(docs):
     assert kept & set(range(6)) == {0, 5}
 
 
+def test_links_at_the_least_similarity_are_found(docs):
+    pairs = []
+    for k in range(1000):  # 80 of 100 shingles are shared
+        same = [f"a{k}x{n}" for n in range(84)]
+        pairs += [" ".join(same + [f"{end}{k}x{n}" for n in range(10)]) for end in "bc"]
+    found = near_duplicates.near_duplicates(docs(pairs)).where("n_links = 1").count()
+    assert found == len(pairs)
+
+
+def test_leaders_with_a_set_between_them_are_joined():
+    signature = lambda ones: bytes([1] * ones + [0] * (100 - ones))
+    # The third set is led by the first and differs by 20 of 100 values from the fourth, which the second leads.
+    rows = [signature(0), signature(95), signature(38), signature(58)]
+    batch = pa.RecordBatch.from_arrays(
+        [pa.array([7] * 4), pa.array([1, 2, 3, 4]), pa.array(rows), pa.nulls(4, pa.int64())], names=["prefix", "set", "signature", "leader"]
+    )
+    links = {(r["set"], r["leader"]) for out in near_duplicates.follow_leaders(iter([batch])) for r in out.to_pylist()}
+    assert links == {(1, None), (2, None), (3, 1), (4, 2), (2, 1)}
+
+
 def test_decontamination_finds_other_numbers_and_names(spark, docs):
     question = "The farmer Anna sells 12 baskets of apples for 30 dollars and then Anna buys 12 more baskets from the market"
     other = question.replace("12", "45").replace("30", "99").replace("Anna", "Boris")
