@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.config import DEFAULT_AS_OF
-from strata.plans import approximate, baskets, gold, models, pipeline, quality, reports, silver
+from strata.plans import approximate, baskets, gold, models, pipeline, quality, reconciliation, reports, silver
 from strata.plans.star import star_from_extracts
 from strata.sources.extracts import SILVER_SCHEMAS, read_extract, read_extracts
 from strata.sources.warehouse import Warehouse, open_warehouse
@@ -291,6 +291,16 @@ def profile_bronze_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.profile_bronze_columns(read_extracts(spark, source_dir))
 
 
+def reconcile_sales_layers(spark: SparkSession, source_dir: str) -> DataFrame:
+    star = star_from_extracts(spark, source_dir)
+    return reconciliation.reconcile_sales_layers(read_extract(spark, source_dir, "crm_sales_details"), star.sales, star.fact_sales)
+
+
+def reconcile_sales_by_source_file(spark: SparkSession, source_dir: str) -> DataFrame:
+    read = lambda name: spark.read.parquet(f"{source_dir}/{name}.parquet")
+    return reconciliation.reconcile_sales_by_source_file(read("crm_sales_landing"), read("crm_sales_manifest"))
+
+
 # Approximate, sampled and basket analyses -------------------------------------
 
 

@@ -227,8 +227,8 @@ def publish_gold(
             "gold", "fact_sales", fact, GOLD_SCHEMAS["fact_sales"]
         )
     published = [name for name in GOLD_OBJECTS if name in wanted]
+    warehouse.commit_versions([("gold", name, versions[name], GOLD_SCHEMAS[name]) for name in published])
     for name in published:
-        warehouse.commit_version("gold", name, versions[name], GOLD_SCHEMAS[name])
         warehouse.publish_view(name, "gold", name)
     return spark.createDataFrame([(n, counts[n]) for n in published], "object_name string, row_count bigint")
 

@@ -28,14 +28,20 @@ class CsvRead:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of the extract's files, whole and as written, but for their headers.
+    """Every line of the extract's files, whole and as written, but for the first of each file.
 
-    All files of an extract begin with the same header, so one line is read to know it.
+    The first line is known by its position alone, so a later line that repeats the
+    header is kept.  Lines are numbered in reading order; a first pass, which reads no
+    more than those numbers, finds where each file begins (one row per file).
     """
-    lines = spark.read.text(path).withColumnRenamed("value", "line")
-    at_start = F.col("_metadata.file_block_start") == 0
-    header = lines.where(at_start).first()
-    return lines if header is None else lines.where(~(at_start & (F.col("line") == header.line)))
+    lines = spark.read.text(path).select(
+        F.col("value").alias("line"),
+        F.monotonically_increasing_id().alias("_number"),
+        F.col("_metadata.file_path").alias("_file"),
+        (F.col("_metadata.file_block_start") == 0).alias("_at_start"),
+    )
+    first = lines.where("_at_start").groupBy("_file").agg(F.min("_number").alias("_number")).select("_number")
+    return lines.join(F.broadcast(first), "_number", "left_anti").select("line")
 
 
 def read_source_csv(
@@ -43,8 +49,7 @@ def read_source_csv(
 ) -> CsvRead:
     """Parse an extract into accepted rows and rejected lines with a reason.
 
-    Only the header is read here; ``checked`` lets a caller count rejects while it
-    writes the accepted rows, in one pass over the file.
+    ``checked`` lets a caller count rejects while it writes the accepted rows.
     """
     lines = read_lines(spark, path)
     n = len(schema.fields)

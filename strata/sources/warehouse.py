@@ -7,8 +7,9 @@ of its namespaces.  A table that belongs to another root is never read or replac
 Every replacement writes a complete new version folder and only then repoints
 the catalog entry at it, so a failed or interrupted write never leaves a
 half-written table behind: readers see either the previous version or the new
-one.  Old version folders are kept (the warehouse never deletes data); expire
-them with the storage's own lifecycle rules.
+one.  Old version folders are kept until they are expired by the storage's own
+lifecycle rules; ``remove_old_versions`` deletes those that the same ``Warehouse``
+object wrote.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ LAYERS = ("bronze", "silver", "gold")
 AUDIT = "audit"
 EXPORTS = "exports"
 REPORTING = "reporting"
+REPORTS = "reports"
 
 
 class ForeignTable(RuntimeError):
@@ -51,11 +53,12 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.name = name
+        self._written: list[str] = []
 
     # Catalog ---------------------------------------------------------------
 
     def create_namespaces(self) -> None:
-        for layer in (*LAYERS, AUDIT, EXPORTS, REPORTING):
+        for layer in (*LAYERS, AUDIT, EXPORTS, REPORTING, REPORTS):
             self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace(layer)}")
 
     def namespace(self, layer: str) -> str:
@@ -98,6 +101,7 @@ class Warehouse:
         writing rather than by a second pass.
         """
         location = self._new_version(layer, table)
+        self._written.append(location)
         observation = Observation(f"{layer}_{table}_{uuid.uuid4().hex[:6]}")
         conform(df, schema).observe(observation, F.count(F.lit(1)).alias("rows")).write.mode(
             "errorifexists"
@@ -114,6 +118,26 @@ class Warehouse:
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION '{location}'")
 
+    def commit_versions(self, versions: list[tuple[str, str, str, T.StructType]]) -> None:
+        """Make several written versions (layer, table, location, schema) current together.
+
+        If one of them cannot be made current, the tables switched before it go back to
+        their earlier contents and the error is raised.
+        """
+        earlier = [self.location(layer, table) if self.exists(layer, table) else None for layer, table, _, _ in versions]
+        done = 0
+        try:
+            for version in versions:
+                self.commit_version(*version)
+                done += 1
+        except Exception:
+            for (layer, table, _, schema), location in zip(versions[:done], earlier):
+                if location is None:
+                    self.spark.sql(f"DROP TABLE {self.qualified(layer, table)}")
+                else:
+                    self.commit_version(layer, table, location, schema)
+            raise
+
     def replace(self, layer: str, table: str, df: DataFrame, schema: T.StructType) -> int:
         """Empty and refill a table in one atomic step; returns the rows written."""
         location, rows = self.write_version(layer, table, df, schema)
@@ -140,6 +164,55 @@ class Warehouse:
         self.spark.catalog.refreshTable(self.qualified(layer, table))
         return int(observation.get["rows"])
 
+    # Partitions --------------------------------------------------------------
+
+    def create_partitioned(self, layer: str, table: str, schema: T.StructType, partition_by: list[str]) -> None:
+        """Create a partitioned table without partitions, unless it exists."""
+        if self.exists(layer, table):
+            return
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        keys = ", ".join(f"`{c}`" for c in partition_by)
+        name, location = self.qualified(layer, table), self._new_version(layer, table)
+        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY ({keys}) LOCATION '{location}'")
+
+    def replace_partitions(self, layer: str, table: str, old: list[str], new: dict[str, str]) -> None:
+        """Forget the partitions ``old`` (full specifications), where they exist, and add ``new``
+        (specification: folder); the folders of other partitions are not touched."""
+        name = self.qualified(layer, table)
+        self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(f'PARTITION ({spec})' for spec in old)}")
+        if new:
+            added = " ".join(f"PARTITION ({spec}) LOCATION '{location}'" for spec, location in new.items())
+            self.spark.sql(f"ALTER TABLE {name} ADD {added}")
+        self.spark.catalog.refreshTable(name)
+
+    # Old versions --------------------------------------------------------------
+
+    def remove_old_versions(self) -> list[str]:
+        """Delete the folders of table versions that this object wrote and that no table
+        uses any more; returns the folders of earlier runs that remain.
+
+        What an earlier run wrote is never deleted here: the returned folders are for the
+        storage's own tools.
+        """
+        jvm, conf = self.spark.sparkContext._jvm, self.spark.sparkContext._jsc.hadoopConfiguration()
+        path = lambda location: jvm.org.apache.hadoop.fs.Path(location)
+        plain = lambda location: path(location).toUri().getPath()
+        used = set()
+        for layer in (*LAYERS, AUDIT, REPORTS):
+            for table in self.spark.catalog.listTables(self.namespace(layer)):
+                if not table.isTemporary:
+                    used.add(plain(self.location(layer, table.name)))
+        for location in self._written:
+            if plain(location) not in used:
+                path(location).getFileSystem(conf).delete(path(location), True)
+        self._written = [location for location in self._written if plain(location) in used]
+        remaining = []
+        for layer in (*LAYERS, AUDIT, REPORTS):
+            for found in path(self.root).getFileSystem(conf).globStatus(path(f"{self.root}/{layer}/*/v*")) or []:
+                if found.getPath().toUri().getPath() not in used:
+                    remaining.append(found.getPath().toString())
+        return remaining
+
     # Views -----------------------------------------------------------------
 
     def publish_view(self, name: str, layer: str, table: str) -> None:

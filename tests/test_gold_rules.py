@@ -1,7 +1,7 @@
 """The gold star from a few invented silver rows, worked out by hand."""
 
 from strata.plans import changes, gold, pipeline
-from strata.sources.extracts import BRONZE_SCHEMAS, SILVER_SCHEMAS
+from strata.sources.extracts import BRONZE_SCHEMAS, GOLD_SCHEMAS, SILVER_SCHEMAS
 from strata.sources.warehouse import Warehouse, conform
 from pyspark.sql import functions as F
 
@@ -36,6 +36,31 @@ def test_star_keys_lookups_and_fan_out(spark):
     assert facts == [("a", 1, 2), ("a", 1, 3), ("b", None, None)]
 
 
+def test_orphans_and_versions_valid_on_the_order_date(spark):
+    silver = lambda name, *rows: rows_of(spark, SILVER_SCHEMAS[name], rows)
+    customers = rows_of(spark, GOLD_SCHEMAS["dim_customer"], [{"customer_key": 1, "customer_id": 7, "country": "France"}])
+    products = rows_of(spark, GOLD_SCHEMAS["dim_products"], [{"product_key": 1, "product_number": "P1", "cost": 4}])
+    sales = silver(
+        "crm_sales_details",
+        {"sls_ord_num": "a", "sls_prd_key": "P1", "sls_cust_id": 7, "sls_order_dt": "2020-06-30", "sls_sales": 50, "sls_quantity": 2},
+        {"sls_ord_num": "b", "sls_prd_key": "p1", "sls_cust_id": 8, "sls_order_dt": "2020-07-01", "sls_sales": 50, "sls_quantity": 2},
+        {"sls_ord_num": "c", "sls_prd_key": "P3", "sls_cust_id": 7, "sls_order_dt": "2019-01-01"},
+        {"sls_ord_num": "d", "sls_prd_key": "P1", "sls_cust_id": 7},
+    )
+    orphans = gold.find_orphan_facts(gold.fact_sales(sales, products, customers), customers, products)
+    assert len(orphans.columns) == 28
+    assert sorted((r.order_number, r.country, r.cost) for r in orphans.collect()) == [("b", None, 4), ("c", "France", None)]
+    history = silver(
+        "crm_prd_info",
+        {"prd_id": 1, "prd_key": "P1", "prd_cost": 10, "prd_start_dt": "2020-01-01", "prd_end_dt": "2020-06-30"},
+        {"prd_id": 2, "prd_key": "P1", "prd_cost": 30, "prd_start_dt": "2020-07-01"},
+    )
+    versions = gold.dim_product_versions(history, silver("erp_px_cat_g1v2", {"id": "none"}))
+    valid = gold.fact_sales_point_in_time(sales, versions, customers)
+    assert sorted((r.order_number, r.product_version_key, r.customer_key, r.gross_margin) for r in valid.fillna(-1).collect()) == [
+        ("a", 1, 1, 30), ("b", 2, -1, -10), ("c", -1, 1, -1), ("d", -1, 1, -1)]
+
+
 def test_customer_batch_keeps_untouched_ids_of_a_full_load(spark, scratch_dir):
     warehouse = Warehouse(spark, scratch_dir, "gold_rules")
     warehouse.create_namespaces()

@@ -116,6 +116,22 @@ def test_blank_lines_and_control_characters(spark, scratch_dir):
     assert sorted(r.line for r in read.rejects.collect()) == ["", "  ", "CID,CNTRY,x"]
 
 
+def test_only_the_first_line_of_each_file_is_a_header(spark, scratch_dir):
+    bodies = [["CID,CNTRY", "a,b", "CID,CNTRY"], ["cid,cntry", "c,d", "CID,CNTRY"], ["", "e,f"], ["x,y"] + [f"k{i},v" for i in range(500)] + ["x,y"]]
+    for k, lines in enumerate(bodies):
+        with open(os.path.join(scratch_dir, f"part-{k}.csv"), "w") as f:
+            f.write("\n".join(lines) + "\n")
+    expected = sorted(tuple(line.split(",")) for lines in bodies for line in lines[1:])
+    for block in ("128m", "1000b"):  # whole files, then files of several blocks
+        spark.conf.set("spark.sql.files.maxPartitionBytes", block)
+        try:
+            read = read_source_csv(spark, scratch_dir, BRONZE_SCHEMAS["erp_loc_a101"])
+            assert sorted(tuple(r) for r in read.rows.collect()) == expected
+            assert read.rejects.count() == 0
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_warehouses_in_one_catalog_keep_to_their_own_tables(spark, scratch_dir, warehouse):
     schema = BRONZE_SCHEMAS["erp_loc_a101"]
     row = spark.createDataFrame([("a", "b")], schema)

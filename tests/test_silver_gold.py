@@ -15,8 +15,6 @@ SILVER_AND_GOLD = [
     "silver_erp_cust_az12",
     "silver_erp_loc_a101",
     "silver_erp_px_cat_g1v2",
-    "check_gold_integrity",
-    "fact_sales_point_in_time",
     "dim_customer_history",
 ]
 
@@ -26,6 +24,6 @@ def test_matches_reference_sql(spark, sf001, name):
     assert_same_bag(getattr(jobs, name)(spark, sf001), sf001, name)
 
 
-@pytest.mark.parametrize("name", ["check_gold_integrity", "silver_crm_cust_info"])
+@pytest.mark.parametrize("name", ["silver_crm_cust_info"])
 def test_matches_reference_sql_on_odd_rows(spark, odd, name):
     assert_same_bag(getattr(jobs, name)(spark, odd), odd, name)
