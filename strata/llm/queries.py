@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from strata.config import scratch_path
 from strata.llm import (
     decontamination,
+    license_scan,
+    merkle_manifest,
     near_duplicates,
     packing,
     quality_lines,
@@ -121,3 +123,32 @@ def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     model = quality_model.train(documents.join(labels, "doc_id"), "text", "quality")
     scored = documents.select("doc_id", held_out.alias("held_out"), quality_model.quality_score(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def licence_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Licence notices in each document: the three that most texts use, all labels, and how far they restrict use."""
+    common = ["cc by", "general public license", "all rights reserved"]
+    found = read(spark, source_dir, "documents").select("doc_id", license_scan.licence_notices(F.col("text")).alias("found"))
+    found = found.select("doc_id", "found.*").withColumn("base", F.filter("notices", lambda n: n["phrase"].isin(common)))
+    labels = lambda notices: F.array_join(F.array_sort(F.array_distinct(F.col(f"{notices}.label"))), ",")
+    return found.select(
+        "doc_id", "n_words", F.size("base").cast("long").alias("n_base"),
+        F.array_min("base.word").alias("first_word"), F.array_max("base.word").alias("last_word"),
+        labels("base").alias("base_labels"), labels("notices").alias("labels"),
+        F.coalesce(F.array_max("notices.restriction"), F.lit(0.0)).alias("score"),
+    )
+
+
+def manifest_proofs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A proof of each document against the corpus manifest, a third of them with their text in lower case."""
+    documents = read(spark, source_dir, "documents")
+    fields = lambda text: merkle_manifest.field_hash([*map(F.col, ("doc_id", "source", "lang", "n_chars")), text])
+    lowered = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    tampered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    leaves = documents.select(
+        F.col("lang").alias("group"), F.col("doc_id").alias("key"), fields(F.col("text")).alias("leaf"), F.when(tampered, fields(lowered)).alias("presented")
+    )
+    folder = scratch_path(spark, "manifest")
+    merkle_manifest.write_manifest(leaves, folder)
+    names = {"key": "doc_id", "proof": "proof_sha256", "folded": "folded_root"}
+    return merkle_manifest.prove(spark, folder).withColumnsRenamed(names)
