@@ -19,6 +19,7 @@ from strata.llm import (
     packing,
     quality_lines,
     quality_model,
+    ranked_search,
     secret_scan,
     sharding,
     substring_dedup,
@@ -125,6 +126,11 @@ def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
 
 
+def benchmark_search(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.ranked_search(read(spark, source_dir, "documents"), read(spark, source_dir, "benchmark"))
+
+
 def licence_labels(spark: SparkSession, source_dir: str) -> DataFrame:
     """Licence notices in each document: the three that most texts use, all labels, and how far they restrict use."""
     common = ["cc by", "general public license", "all rights reserved"]
