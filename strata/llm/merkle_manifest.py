@@ -110,9 +110,9 @@ def write_manifest(leaves: DataFrame, folder: str) -> str | None:
 
 _CLIMB = """
 WITH RECURSIVE climb(run, node, folded, siblings) AS (
-    SELECT node, node, folded, '' FROM {runs}
+    SELECT node, node, folded, X'' FROM {runs}
     UNION ALL
-    SELECT run, parent, transform(folded, f -> sha2(concat(before, f, after), 256)), concat(siblings, before, after)
+    SELECT run, parent, transform(folded, f -> sha2(concat(before, f, after), 256)), concat(siblings, unhex(concat(before, after)))
     FROM climb JOIN {links} AS links ON climb.node = links.node
 )
 SELECT run, folded, siblings FROM climb WHERE node = :root
@@ -159,6 +159,6 @@ def prove(spark: SparkSession, folder: str) -> DataFrame:
     before, after = _siblings(F.col("members.leaf"), F.col("slot"))
     return leaves.select(
         "member.key", "member.leaf", "subroot", F.lit(root["hash"]).alias("root"),
-        F.sha2(F.concat(before, after, "siblings"), 256).alias("proof"),
+        F.sha2(F.concat(before, after, F.lower(F.hex("siblings"))), 256).alias("proof"),
         F.col("folded")[F.col("slot")].alias("folded"),
     ).withColumn("verified", F.col("folded") == F.col("root"))
