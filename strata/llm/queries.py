@@ -120,8 +120,10 @@ def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """A quality score for each document from a model that never saw a fifth of the labels."""
     documents = read(spark, source_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
-    labels = read(spark, source_dir, "labels").select("doc_id", "quality").where(~held_out)
-    model = quality_model.train(documents.join(labels, "doc_id"), "text", "quality")
+    # The bounded sample is drawn from the labels, so only the texts it names are looked up.
+    labels = read(spark, source_dir, "labels").select("doc_id", "quality").where(~held_out & F.col("quality").isin(0, 1))
+    sample = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(quality_model.MAX_TRAINING_ROWS)
+    model = quality_model.train(documents.join(F.broadcast(sample), "doc_id"), "text", "quality")
     scored = documents.select("doc_id", held_out.alias("held_out"), quality_model.quality_score(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
 
