@@ -63,7 +63,7 @@ def assign_shards(documents: DataFrame, shards: int, dimensions: dict[str, Colum
         for n in names
     ]
     keys = F.array(*[_key(p, F.col("text_crc32"), F.col("doc")) for p in scaled])
-    points = points.select("doc", "size", "text_crc32", keys.alias("keys"), F.lit(0).alias("shard"), F.lit(shards).alias("share"))
+    points = points.select("doc", "size", "text_crc32", keys.alias("keys"), F.lit(0).alias("shard"), F.lit(shards).alias("share")).checkpoint()
     for _ in range((shards - 1).bit_length()):
         points = _halve(points, len(names)).checkpoint()
     numbered = assign_sequence(points.select("doc", "size", "text_crc32", "shard"), [F.col("shard"), F.col("doc"), F.col("text_crc32")], "_row")
@@ -74,7 +74,7 @@ def assign_shards(documents: DataFrame, shards: int, dimensions: dict[str, Colum
 
 
 def _halve(points: DataFrame, dimensions: int) -> DataFrame:
-    """Cuts every cell that stands for more than one shard."""
+    """Cuts every cell that stands for more than one shard; there are fewer cells than shards."""
     value = lambda k: F.shiftright(F.col("keys")[k], 39)
     widths = F.array(*[F.max(value(k)) - F.min(value(k)) for k in range(dimensions)])
     cells = points.where("share > 1").groupBy("shard", "share").agg(F.sum("size").alias("bytes"), widths.alias("widths"))
@@ -88,7 +88,7 @@ def _halve(points: DataFrame, dimensions: int) -> DataFrame:
         shift = 64 - _DIGIT * (digit + 1)
         inside = F.lit(True) if digit == 0 else F.shiftright(key, shift + _DIGIT) == F.col("cut")
         sums = (
-            points.join(cells, "shard").where(inside)
+            points.join(F.broadcast(cells), "shard").where(inside)
             .groupBy("shard", "axis", "target", "cut", "below", F.shiftright(key, shift).alias("next"))
             .agg(F.sum("size").alias("bytes"))
         )
@@ -102,13 +102,13 @@ def _halve(points: DataFrame, dimensions: int) -> DataFrame:
         )
     # Copies of the text at the cut all go below it if they are few enough.
     same_text = F.shiftright(key, _ID_BITS) == F.shiftright(F.col("cut"), _ID_BITS)
-    copies = points.join(cells, "shard").where(same_text).groupBy("shard").agg(F.sum("size").alias("copies"))
+    copies = points.join(F.broadcast(cells), "shard").where(same_text).groupBy("shard").agg(F.sum("size").alias("copies"))
     cells = cells.join(copies, "shard").withColumn(
         "cut", F.when(F.col("copies") <= MAX_TILT * F.col("target"), F.col("cut").bitwiseOR((1 << _ID_BITS) - 1)).otherwise(F.col("cut"))
     )
     lower = F.floor(F.col("share") / 2).cast("int")
     above = F.coalesce(key > F.col("cut"), F.lit(False))
-    return points.join(cells.select("shard", "axis", "cut"), "shard", "left").select(
+    return points.join(F.broadcast(cells.select("shard", "axis", "cut")), "shard", "left").select(
         "doc", "size", "text_crc32", "keys",
         F.when(above, F.col("shard") + lower).otherwise(F.col("shard")).alias("shard"),
         F.when(F.col("cut").isNull(), F.col("share")).when(above, F.col("share") - lower).otherwise(lower).alias("share"),
