@@ -168,6 +168,7 @@ def fact_sales(
     dim_customer_df: DataFrame,
     product_attributes: tuple[str, ...] = (),
     customer_attributes: tuple[str, ...] = (),
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Sales fact: silver sales lines with product and customer surrogate keys.
 
@@ -175,11 +176,13 @@ def fact_sales(
     attributes, which ride along in the same lookup joins (a report that needs
     the category then needs no second join of the facts).  A missing match
     keeps the sale with a NULL key; several matches multiply it.  The open
-    product version is used whatever the order date.
+    product version is used whatever the order date.  Columns of the sales in
+    ``keep`` come along as they are.
     """
     with_product = lookup_product_key(sales, dim_products_df, product_attributes)
     with_customer = lookup_customer_key(with_product, dim_customer_df, customer_attributes)
     return with_customer.select(
+        *keep,
         F.col("sls_ord_num").alias("order_number"),
         "product_key",
         "customer_key",

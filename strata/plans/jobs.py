@@ -13,8 +13,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.config import DEFAULT_AS_OF
-from strata.plans import approximate, baskets, gold, models, pipeline, quality, reconciliation, reports, silver
-from strata.plans.star import star_from_extracts
+from strata.plans import approximate, baskets, changes, gold, models, pipeline, quality, reconciliation, reports, silver
+from strata.plans.star import Star, build_star, star_from_extracts
 from strata.sources.extracts import SILVER_SCHEMAS, read_extract, read_extracts
 from strata.sources.warehouse import Warehouse, open_warehouse
 
@@ -214,6 +214,25 @@ def new_vs_returning_customers(spark: SparkSession, source_dir: str) -> DataFram
     return reports.new_vs_returning_customers(star_from_extracts(spark, source_dir))
 
 
+def fact_customer_month(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Stores the monthly customer snapshot as ``gold.fact_customer_month`` and returns it."""
+    warehouse = open_warehouse(spark, warehouse_dir)
+    warehouse.create_namespaces()
+    snapshot = reports.fact_customer_month(star_from_extracts(spark, source_dir))
+    warehouse.replace("gold", "fact_customer_month", snapshot, snapshot.schema)
+    return warehouse.table("gold", "fact_customer_month")
+
+
+def compare_gold_builds(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The current gold against one whose open product versions are the newest instead of the oldest."""
+    raw = read_extracts(spark, source_dir)
+    tables = silver.build_silver(raw)
+    current = build_star(tables)
+    products = gold.dim_products(silver.silver_crm_prd_history(raw["crm_prd_info"]), tables["erp_px_cat_g1v2"])
+    fact = gold.fact_sales(current.sales, products, current.dim_customer)
+    return changes.compare_gold_builds(current, Star(current.dim_customer, products, fact, current.sales))
+
+
 def monthly_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.monthly_cohort_retention(star_from_extracts(spark, source_dir))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.cleanse import parse_int_date
@@ -48,34 +48,44 @@ def reconcile_sales_layers(raw: DataFrame, silver: DataFrame, fact: DataFrame, s
     )
 
 
-def _file_name(name: str):
+def file_name(name: str) -> Column:
+    """A delivered file's name as names are compared: in lower case, without trailing blanks."""
     return F.rtrim(F.lower(name))
 
 
-def reconcile_sales_by_source_file(landing: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Each delivered extract file against the source's delivery note.
+def delivered_files(landing: DataFrame) -> DataFrame:
+    """One row per delivery, that is, all lines of one file name and landing time: file_name,
+    landed_at, lines, amount and a fingerprint.
 
-    A delivery is all lines of one file name and landing time.  Deliveries with the same
-    lines, whatever their order, are recognised by a fingerprint: the number of lines and
-    two sums of independent 64-bit line hashes, which any task can add up in part.  The
-    first that applies is the ``status``: missing, repeated (``repeat_of`` names the earliest
-    delivery with the same lines), unannounced, different from the note, or complete.
+    Deliveries with the same lines, whatever their order, have the same fingerprint: the
+    number of lines and two sums of independent 64-bit line hashes, which any task can add
+    up in part.
     """
     # Hashing skips nulls, so whether each value is null goes into the hash as well.
     values = [F.col(c) for c in SALES_COLUMNS] + [F.col(c).isNull() for c in SALES_COLUMNS]
     line_hash = lambda seed: F.xxhash64(F.lit(seed), *values).cast("decimal(38,0)")
-    delivered = landing.groupBy(_file_name("src_file").alias("file_name"), "landed_at").agg(
+    total = lambda seed: F.sum(line_hash(seed)).cast("string")
+    return landing.groupBy(file_name("src_file").alias("file_name"), "landed_at").agg(
         F.count(F.lit(1)).alias("lines"),
         F.coalesce(F.sum("sls_sales"), F.lit(0)).alias("amount"),
-        F.struct(F.count(F.lit(1)), F.sum(line_hash(1)), F.sum(line_hash(2))).alias("_print"),
+        F.concat_ws(" ", F.count(F.lit(1)).cast("string"), total(1), total(2)).alias("fingerprint"),
     )
-    earliest = delivered.groupBy(F.col("_print").alias("_same")).agg(F.min(F.struct("landed_at", "file_name")).alias("_first"))
-    delivered = delivered.join(earliest, F.col("_print") == F.col("_same")).select(
+
+
+def reconcile_sales_by_source_file(landing: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Each delivered extract file against the source's delivery note.
+
+    The first that applies is the ``status``: missing, repeated (``repeat_of`` names the
+    earliest delivery with the same lines), unannounced, different from the note, or complete.
+    """
+    delivered = delivered_files(landing)
+    earliest = delivered.groupBy(F.col("fingerprint").alias("_same")).agg(F.min(F.struct("landed_at", "file_name")).alias("_first"))
+    delivered = delivered.join(earliest, F.col("fingerprint") == F.col("_same")).select(
         "file_name", "landed_at", "lines", "amount",
         F.when(F.struct("landed_at", "file_name") != F.col("_first"), F.col("_first.file_name")).alias("repeat_of"),
     )
     newest = F.max(F.struct("sent_at", "line_count", "amount_total"))  # a null is the least value
-    notes = manifest.groupBy(_file_name("file_name").alias("file_name")).agg(newest.alias("_note")).select(
+    notes = manifest.groupBy(file_name("file_name").alias("file_name")).agg(newest.alias("_note")).select(
         "file_name", F.lit(True).alias("_noted"), F.col("_note.line_count").alias("announced_lines"), F.col("_note.amount_total").alias("announced_amount")
     )
     both = delivered.join(notes, "file_name", "full_outer")

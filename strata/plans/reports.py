@@ -518,3 +518,39 @@ def rfm_scores(star: Star) -> DataFrame:
         _ntile_from_position(F.col("_m"), customers, 5).alias("m_score"),
     )
     return scores.withColumn("rfm", F.concat_ws("", "r_score", "f_score", "m_score"))
+
+
+def fact_customer_month(star: Star, last_month: date = date(2024, 12, 31)) -> DataFrame:
+    """Each customer's purchases of the month and to date, for every month from the first
+    purchase to ``last_month`` (its last day), months without purchases included.
+
+    An order with lines in several months counts in each of them, but once to date.  Facts
+    shrink to one row per customer and month before any window; a month without purchases
+    is filled in from the row before it.
+    """
+    known = F.col("customer_key").isNotNull() & (F.col("order_date") <= F.lit(last_month))
+    facts = star.fact_sales.where(known).select("customer_key", "order_number", "sales_amount", "order_date", F.last_day("order_date").alias("month_end"))
+    orders = facts.groupBy("customer_key", "order_number", "month_end").agg(F.sum("sales_amount").alias("revenue"), F.max("order_date").alias("last"))
+    first = F.col("month_end") == F.min("month_end").over(Window.partitionBy("customer_key", "order_number"))
+    months = orders.withColumn("first", first).groupBy("customer_key", "month_end").agg(
+        F.count("order_number").alias("orders"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).alias("revenue"),
+        F.count(F.when(F.col("first"), F.col("order_number"))).alias("new_orders"),
+        F.max("last").alias("last_order_date"),
+    )
+    in_time = Window.partitionBy("customer_key").orderBy("month_end")
+    to_date = in_time.rowsBetween(Window.unboundedPreceding, 0)
+    until = F.coalesce(F.add_months(F.trunc(F.lead("month_end").over(in_time), "month"), -1), F.trunc(F.lit(last_month), "month"))
+    running = months.select(
+        "customer_key", "month_end", "orders", "revenue", "last_order_date",
+        F.sum("new_orders").over(to_date).alias("orders_to_date"), F.sum("revenue").over(to_date).alias("revenue_to_date"), until.alias("until"),
+    )
+    month = F.explode(F.sequence(F.trunc("month_end", "month"), "until", F.expr("interval 1 month"))).alias("month")
+    filled = running.select("*", month).withColumn("bought", F.last_day("month") == F.col("month_end"))
+    return filled.select(
+        "customer_key", F.last_day("month").alias("month_end"),
+        F.when(F.col("bought"), F.col("orders")).otherwise(0).alias("orders"),
+        F.when(F.col("bought"), F.col("revenue")).otherwise(0).alias("revenue"),
+        "orders_to_date", "revenue_to_date", "last_order_date",
+        F.datediff(F.last_day("month"), "last_order_date").alias("days_since_order"),
+    )

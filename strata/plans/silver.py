@@ -78,9 +78,11 @@ def silver_crm_prd_history(raw: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> D
     return silver_crm_prd_info(raw, as_of, chronological=True)
 
 
-def clean_sales_columns(raw: DataFrame, strict: bool = True) -> DataFrame:
-    """The sales cleansing as one projection; both repairs read the raw row."""
+def clean_sales_columns(raw: DataFrame, strict: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The sales cleansing as one projection; both repairs read the raw row.  Columns in
+    ``keep`` come along as they are."""
     return raw.select(
+        *keep,
         "sls_ord_num",
         "sls_prd_key",
         "sls_cust_id",

@@ -185,6 +185,14 @@ class Warehouse:
             self.spark.sql(f"ALTER TABLE {name} ADD {added}")
         self.spark.catalog.refreshTable(name)
 
+    def write_load(self, layer: str, table: str, df: DataFrame, schema: T.StructType, load: int) -> None:
+        """Store ``df`` as the partition ``load`` of a table partitioned by it, in place of what a
+        stopped run may have left there."""
+        self.create_partitioned(layer, table, schema, ["load"])
+        folder = f"{self.location(layer, table)}/{uuid.uuid4().hex}"
+        df.select(*[c for c in schema.names if c != "load"]).write.mode("errorifexists").parquet(folder)
+        self.replace_partitions(layer, table, [f"load={load}"], {f"load={load}": folder})
+
     # Old versions --------------------------------------------------------------
 
     def remove_old_versions(self) -> list[str]:

@@ -1,6 +1,9 @@
 """The gold star from a few invented silver rows, worked out by hand."""
 
-from strata.plans import changes, gold, pipeline
+from datetime import date
+
+from strata.plans import changes, gold, pipeline, reports
+from strata.plans.star import Star
 from strata.sources.extracts import BRONZE_SCHEMAS, GOLD_SCHEMAS, SILVER_SCHEMAS
 from strata.sources.warehouse import Warehouse, conform
 from pyspark.sql import functions as F
@@ -73,3 +76,32 @@ def test_customer_batch_keeps_untouched_ids_of_a_full_load(spark, scratch_dir):
     for _ in range(2):
         merged = {r.cst_id: r.cst_firstname for r in changes.upsert_silver_customers(warehouse, batch).collect()}
         assert merged == {0: "n0", 1: "n1", 2: "n2", 3: "n3", 4: "new", 9: None}
+
+
+def small_star(spark, facts):
+    """A star of two customers and two products whose facts are (order, product, customer, date, amount)."""
+    customers = rows_of(spark, GOLD_SCHEMAS["dim_customer"], [{"customer_key": k, "customer_id": 10 * k} for k in (1, 2)])
+    products = rows_of(spark, GOLD_SCHEMAS["dim_products"], [{"product_key": k, "product_number": f"P{k}", "cost": k} for k in (1, 2)])
+    names = ("order_number", "product_key", "customer_key", "order_date", "sales_amount")
+    return Star(customers, products, rows_of(spark, GOLD_SCHEMAS["fact_sales"], [dict(zip(names, f)) for f in facts]))
+
+
+def test_compared_builds_list_what_differs(spark):
+    facts = [("a", 1, 1, "2024-01-01", 5), ("a", 1, 1, "2024-01-01", 5), ("b", None, 2, None, None)]
+    old = small_star(spark, facts)
+    new = small_star(spark, [facts[0], facts[2], ("b", 2, 2, None, None)])
+    assert changes.compare_gold_builds(old, old).collect() == []
+    got = lambda a, b: sorted((r.order_number, r.customer_id, r.product_number, r.old_copies, r.new_copies) for r in changes.compare_gold_builds(a, b).collect())
+    assert got(old, new) == [("a", 10, "P1", 2, 1), ("b", 20, "P2", 0, 1)]
+    assert got(new, old) == [("a", 10, "P1", 1, 2), ("b", 20, "P2", 1, 0)]
+
+
+def test_customer_months_are_filled_and_add_up(spark):
+    star = small_star(spark, [
+        ("a", 1, 1, "2024-01-31", 5), ("a", 1, 1, "2024-03-01", 7), (None, 1, 1, "2024-03-02", None), ("b", 1, 1, "2024-03-09", 1), ("b", 2, 1, "2024-03-09", 1),
+        ("c", 1, 2, "2024-05-31", 3), ("d", 1, 2, "2024-06-01", 9), ("e", 1, None, "2024-01-01", 9), ("f", 1, 2, None, 9),
+    ])
+    months = reports.fact_customer_month(star, date(2024, 5, 31)).orderBy("customer_key", "month_end").collect()
+    assert [(r.customer_key, r.month_end.month, r.orders, r.revenue, r.orders_to_date, r.revenue_to_date, r.last_order_date.month, r.days_since_order) for r in months] == [
+        (1, 1, 1, 5, 1, 5, 1, 0), (1, 2, 0, 0, 1, 5, 1, 29), (1, 3, 2, 9, 2, 14, 3, 22), (1, 4, 0, 0, 2, 14, 3, 52), (1, 5, 0, 0, 2, 14, 3, 83),
+        (2, 5, 1, 3, 1, 3, 5, 0)]

@@ -28,7 +28,8 @@ def test_recommendations_follow_the_next_order(spark):
     # Invented purchases: (customer, order, date, products).
     orders = [(1, "a", 1, "A"), (1, "b", 2, "B"), (2, "c", 1, "A"), (2, "d", 2, "B"), (3, "e", 1, "A"), (3, "f", 2, "C"), (4, "g", 5, "A"), (5, "h", 5, "D")]
     sales = spark.createDataFrame(
-        [(c, p.lower() + " ", o, d) for c, o, d, ps in orders for p in ps],
+        [(c, p.lower() + " ", o, 20240100 + d) for c, o, d, ps in orders for p in ps]
+        + [(3, "a ", "undated", date) for date in (0, 2024010, None)],  # no place in time, so no next order
         "sls_cust_id bigint, sls_prd_key string, sls_ord_num string, sls_order_dt int",
     )
     customers = spark.createDataFrame([(c,) for c in range(1, 7)], "cst_id bigint")
