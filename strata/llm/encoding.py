@@ -27,7 +27,7 @@ _UNPRINTABLE = {b: 256 + k for k, b in enumerate([*range(33), *range(127, 161),
 #: A word of letters below U+0130, and the marks that may end it; either kind of tokenizer splits between them.
 _PLAIN = re.compile(r" ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f]+")
 _MARKS = b".,;:!?#$%&*|()"
-#: Pieces, and words in them, that a worker remembers: some 250 MB when full.
+#: Pieces, and as many words in them, that a worker remembers unless told otherwise: some 350 MB when full.
 CACHED_PIECES = 900_000
 #: Texts given to the tokenizer at once.
 _ENCODE_AT_ONCE = 20_000
@@ -38,21 +38,28 @@ def _packed(ids: list[int]) -> bytes:
 
 
 @functools.cache
-def piece_encoder(path: str, end_id: int, keeps_spaces: bool) -> PieceEncoder:
+def piece_encoder(path: str, end_id: int, keeps_spaces: bool, cached: int = CACHED_PIECES) -> PieceEncoder:
     """One encoder for all tasks of a Python worker, so that they share what it has seen."""
-    return PieceEncoder(path, end_id, keeps_spaces)
+    return PieceEncoder(path, end_id, keeps_spaces, cached)
 
 
 class PieceEncoder:
-    """``keeps_spaces``: whether white space is part of the tokens (byte-level vocabularies)."""
+    """``keeps_spaces``: whether white space is part of the tokens (byte-level vocabularies);
+    ``cached``: pieces to remember before starting anew (results stay the same)."""
 
-    def __init__(self, path: str, end_id: int, keeps_spaces: bool):
+    def __init__(self, path: str, end_id: int, keeps_spaces: bool, cached: int = CACHED_PIECES):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.end_id, self.keeps_spaces = end_id, keeps_spaces
         self.merge = self.tokenizer.model.tokenize
         self.flat, self.words, self.marks = np.zeros(0, np.uint32), {}, {}
-        self.vocabulary = Vocabulary(self._describe, CACHED_PIECES)
+        self.cached = cached
+        self.vocabulary = Vocabulary(self._describe, cached)
+
+    def forget(self) -> None:
+        """Empty the cache, for a worker that may stay idle after this task."""
+        self.flat, self.words, self.marks = np.zeros(0, np.uint32), {}, {}
+        self.vocabulary = Vocabulary(self._describe, self.cached)
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [
@@ -69,7 +76,7 @@ class PieceEncoder:
     def _piece_ids(self, pieces: list[bytes]) -> list[bytes]:
         """Words are merged once, whatever marks follow them."""
         ids, others = [], []
-        if len(self.words) > CACHED_PIECES:
+        if len(self.words) > self.cached:
             self.words.clear()
         for piece in pieces:
             word = piece.rstrip(_MARKS)

@@ -87,6 +87,8 @@ def sketches(documents: DataFrame, doc: str, text: str) -> DataFrame:
                      pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1, dtype=np.int32) * TREES), _signed(prefix))],
                     names=["doc", "hash", "set", "shingles", "signature", "prefixes"],
                 )
+        vocabulary.clear()
+        T.release_memory()
 
     schema = "doc bigint, hash bigint, set bigint, shingles bigint, signature binary, prefixes array<bigint>"
     return documents.select(T.document_key(documents, doc, text)[0], F.col(text).cast("binary")).mapInArrow(sketch, schema)
@@ -222,6 +224,9 @@ def verified_links(documents: DataFrame, sets: DataFrame, doc: str, text: str) -
                     key, waiting = own, []
                 waiting.append(row)
         yield from finished()
+        vocabulary.clear()
+        waiting.clear()
+        T.release_memory()
 
     keys = ["component", "first", "second"]
     return placed.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(verify, "set bigint, links bigint, root bigint")

@@ -32,6 +32,8 @@ SEQUENCE = 2048
 QUARTER = SEQUENCE // 4
 #: Lengths count in steps of this many ids, rounded up; half a step a piece is lost on average.
 GRAIN = 8
+#: Pieces that the encoder remembers within a task: some 200 MB when full.
+CACHED_PIECES = 200_000
 #: The linear program ends when no pattern would save more than this share of a sequence.
 TOLERANCE = 1e-3
 
@@ -42,7 +44,7 @@ def cut_documents(documents: DataFrame, tokenizer: str, end_id: int = 1, doc: st
     """Token pieces of at most SEQUENCE ids, ranked within their input partition and length class."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = piece_encoder(tokenizer, end_id, keeps_spaces=False), TaskContext.get().partitionId()
+        encoder, part = piece_encoder(tokenizer, end_id, keeps_spaces=False, cached=CACHED_PIECES), TaskContext.get().partitionId()
         ranks = np.zeros(SEQUENCE // GRAIN + 1, np.int64)
         for batch in batches:
             for first, texts in T.slices(batch.column(1)):
@@ -71,6 +73,8 @@ def cut_documents(documents: DataFrame, tokenizer: str, end_id: int = 1, doc: st
                      pa.array(start), pa.array(length), pa.array(crc, pa.int64()), pa.array(tokens[owner])],
                     names=[c.split()[0] for c in PIECES.split(", ")],
                 )
+        encoder.forget()
+        T.release_memory()
 
     return documents.select(F.col(doc).cast("long"), F.col(text).cast("binary")).mapInArrow(cut, PIECES)
 

@@ -8,6 +8,7 @@ so the work per occurrence is one dictionary lookup and a few array operations.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -30,6 +31,18 @@ _SHIFT = np.uint64(33)
 LAST_ID = (1 << 63) - 1
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system at the end of a task.
+
+    Spark keeps Python workers for later tasks.  One that is idle would otherwise sit on
+    what its largest task needed while others work.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # part of glibc
+    if trim is not None:
+        trim(0)
+
+
 def word_code(word: bytes) -> int:
     return xxhash.xxh3_64_intdigest(word)
 
