@@ -13,6 +13,7 @@ import functools
 import os
 import re
 from array import array
+from typing import NamedTuple
 
 import numpy as np
 
@@ -43,6 +44,16 @@ def piece_encoder(path: str, end_id: int, keeps_spaces: bool, cached: int = CACH
     return PieceEncoder(path, end_id, keeps_spaces, cached)
 
 
+class Pieces(NamedTuple):
+    """Texts as ``numbers`` of pieces; piece k stands for ``length[k]`` ids from ``start[k]`` on."""
+
+    ids: np.ndarray
+    start: np.ndarray
+    length: np.ndarray
+    numbers: np.ndarray
+    bounds: np.ndarray
+
+
 class PieceEncoder:
     """``keeps_spaces``: whether white space is part of the tokens (byte-level vocabularies);
     ``cached``: pieces to remember before starting anew (results stay the same)."""
@@ -113,17 +124,39 @@ class PieceEncoder:
             odd[k] = body != "\n" and (not body or body != body.strip())
         return {"start": start, "length": length, "odd": odd}
 
-    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """All ids one after another, each text followed by the end id, and the texts' bounds."""
+    def _numbered(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The number of each piece, the texts' bounds in them, and the texts to encode whole instead."""
         split = [self._pieces(t) for t in texts]
         counts = np.fromiter(map(len, split), np.int64, len(split))
         numbers = self.vocabulary.number([p for pieces in split for p in pieces])
         bounds = np.concatenate([[0], np.cumsum(counts)])
-        if self.keeps_spaces:
-            odd = np.concatenate([[0], np.cumsum(self.vocabulary.columns["odd"][numbers])])
-            whole = np.flatnonzero((odd[bounds[1:]] > odd[bounds[:-1]]) & (counts > 0))
-        else:
-            whole = np.zeros(0, np.int64)
+        if not self.keeps_spaces:
+            return numbers, bounds, np.zeros(0, np.int64)
+        odd = np.concatenate([[0], np.cumsum(self.vocabulary.columns["odd"][numbers])])
+        return numbers, bounds, np.flatnonzero((odd[bounds[1:]] > odd[bounds[:-1]]) & (counts > 0))
+
+    def encode_pieces(self, texts: list[bytes]) -> Pieces:
+        """What ``encode`` gives, with the ids of each distinct piece once."""
+        numbers, bounds, whole = self._numbered(texts)
+        # A text encoded whole is one piece, and so is the end id after each text.
+        alone = np.zeros(len(texts), bool)
+        alone[whole] = True
+        counts = np.diff(bounds)
+        numbers, counts = numbers[np.repeat(~alone, counts)], np.where(alone, 0, counts)
+        end = len(self.vocabulary)
+        more = np.full(len(texts) + len(whole), end)
+        more[whole + np.arange(len(whole))] = end + 1 + np.arange(len(whole))
+        numbers = np.insert(numbers, np.repeat(np.cumsum(counts), 1 + alone), more)
+        own = [np.array(ids, np.uint32) for ids in self._ids([texts[k].decode("utf-8", "replace") for k in whole])]
+        new = np.array([1, *map(len, own)])
+        length = np.concatenate([self.vocabulary.columns["length"], new])
+        start = np.concatenate([self.vocabulary.columns["start"], len(self.flat) + np.cumsum(new) - new])
+        ids = np.concatenate([self.flat, np.array([self.end_id], np.uint32), *own])
+        return Pieces(ids, start, length, numbers, np.concatenate([[0], np.cumsum(counts + 1 + alone)]))
+
+    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids one after another, each text followed by the end id, and the texts' bounds."""
+        numbers, bounds, whole = self._numbered(texts)
         # The end id is a piece of its own after each text.
         start = np.insert(self.vocabulary.columns["start"][numbers], bounds[1:], len(self.flat))
         length = np.insert(self.vocabulary.columns["length"][numbers], bounds[1:], 1)

@@ -3,6 +3,7 @@
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -200,6 +201,42 @@ def test_token_files_round_trip(spark, docs, scratch_dir):
         before += len(row.ids)
 
 
+def test_grammar_leaves_no_pair_that_saves_space():
+    rng = np.random.default_rng(3)
+    passage = rng.integers(0, 50, 400)
+    texts = [passage, rng.integers(0, 50, 300), passage, np.full(37, 7), passage[5:], np.zeros(0, int), passage, passage, np.array([7])]
+    ends, ids = np.cumsum([len(t) for t in texts]), np.concatenate(texts).astype(np.uint32)
+    grammar = token_files.Grammar(50)
+    symbols, new_ends = grammar.shorten(ids, ends)
+    parts = np.split(symbols, new_ends[:-1])
+    for text, part in zip(texts, parts, strict=True):
+        assert grammar.expand(part).tolist() == text.tolist() and grammar.lengths(part).sum() == len(text)
+    assert len(symbols) + 3 * len(grammar.rules) < len(ids) / 1.5
+    left = Counter(pair for part in parts for pair in zip(part.tolist(), part[1:].tolist()))
+    assert sum(n - 3 for n in left.values() if n > 3) <= 0.01 * len(ids)
+
+
+def test_chosen_parts_of_documents_are_read_alone(spark, docs, scratch_dir, monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    texts = [prose(k % 7, 300, 30) for k in range(20)] + ODD
+    token_files.write_token_files(docs(texts), f"{scratch_dir}/parts", path)
+    plain = Tokenizer.from_file(path)
+    wanted = [(doc, start, length) for doc in (0, 7, 13, 20, 21, 29) for start, length in ((0, 1), (3, 40), (100, 10_000))]
+    found = token_files.read_documents(spark, f"{scratch_dir}/parts", spark.createDataFrame([*wanted, (999, 0, 5)], "doc_id long, start long, length long"))
+    rows = {(r.doc_id, r.start): r.ids for r in found.collect()}
+    assert len(rows) == len(wanted)
+    for doc, start, length in wanted:
+        ids = [*plain.encode(texts[doc] or "", add_special_tokens=False).ids, 0]
+        assert rows[doc, start] == ids[start : start + length]
+
+    expanded = []
+    grammar = token_files.Grammar(10)
+    symbols, _ = grammar.shorten(np.tile(np.arange(10, dtype=np.uint32), 100), np.arange(10, 1001, 10))
+    whole = token_files.Grammar.expand
+    monkeypatch.setattr(token_files.Grammar, "expand", lambda self, s: expanded.append(len(s)) or whole(self, s))
+    assert grammar.expand_range(symbols, 503, 508).tolist() == [3, 4, 5, 6, 7] and sum(expanded) <= 2
+
+
 def test_packing_places_every_id_once(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     texts = [prose(k, 20 + 37 * (k % 50)) for k in range(200)] + ODD
