@@ -4,9 +4,10 @@ The paths of a host form a tree of segments.  Segments that vary from page to pa
 (numbers, identifiers, or a place in the tree with many values of few pages each) become
 wildcards, which leaves templates such as ``/en/*``.  The pages that a rule allows or
 blocks are the labelled examples.  Templates that differ in one segment only are merged
-if their share of blocked pages differs by no more than chance; then a template is
-rejected if its smoothed share of blocked pages reaches ``MIN_PURITY``.  Without labelled
-pages a template is allowed.
+if their share of blocked pages differs by no more than chance.  One without labelled
+pages joins such siblings if its urls look like theirs: as many name a file and as many
+end in a number, but for chance.  Then a template is rejected if its smoothed share of
+blocked pages reaches ``MIN_PURITY``.  One that resembles no labelled template is allowed.
 
 Counts are combined by path before a host's paths meet, so a host with a third of all
 pages is spread like any other.  Urls that are null or have no ``://`` have an empty host
@@ -15,6 +16,8 @@ and path, follow no rule and are allowed.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +28,8 @@ SMOOTHING = 2.0
 MIN_PURITY = 0.8
 #: Standard errors by which merged templates may differ.
 MAX_DIFFERENCE = 2.0
+#: What urls are compared by where labels are missing: whether they name a file, and end in a number.
+FORMS = {"files": r"\.[A-Za-z][A-Za-z0-9]*$", "numbered": r"\d(\.[A-Za-z][A-Za-z0-9]*)?/?$"}
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _VARIABLE = r"^(?=.*\d)[0-9a-f_.-]+(\.[a-z]{2,5})?$|^[0-9a-f]{12,}$|^.{40,}$"
@@ -65,18 +70,24 @@ def path_templates(paths: DataFrame) -> DataFrame:
 
 
 def rejected_templates(templates: DataFrame) -> DataFrame:
-    """(host, template) of the templates to reject, from (host, template, blocked, labelled) counts."""
-    share = lambda blocked, labelled: F.col(blocked) / F.col(labelled)
-    own = templates.where("labelled > 0")
+    """(host, template) of the templates to reject, from (host, template, pages, blocked, labelled, *FORMS) counts."""
     literal = F.array_position(F.transform("template", lambda s: (s != "*") & (s != "")), True)
     branch = F.transform("template", lambda s, k: F.when(k + 1 == F.col("literal"), F.lit("*")).otherwise(s))
-    own = own.withColumn("literal", literal).withColumn("branch", branch)
-    merged = own.groupBy("host", "branch").agg(F.sum("blocked").alias("all_blocked"), F.sum("labelled").alias("all_labelled"))
+    own = templates.withColumn("literal", literal).withColumn("branch", branch)
+    counts = ("pages", "blocked", "labelled", *FORMS)
+    merged = own.where("labelled > 0").groupBy("host", "branch").agg(*[F.sum(c).alias(f"all_{c}") for c in counts])
     judged = own.join(merged, ["host", "branch"])
-    pooled = share("all_blocked", "all_labelled")
-    error = F.sqrt(pooled * (1 - pooled) / F.col("labelled"))
-    alike = F.abs(share("blocked", "labelled") - pooled) <= MAX_DIFFERENCE * error
-    blocked, labelled = (F.when(alike, F.col(f"all_{c}")).otherwise(F.col(c)) for c in ("blocked", "labelled"))
+
+    def alike(part: str, whole: str, uncertain: Column) -> Column:
+        """Whether the share of ``part`` in ``whole`` is that of the labelled siblings, but for chance."""
+        pooled = F.col(f"all_{part}") / F.col(f"all_{whole}")
+        error = F.sqrt(pooled * (1 - pooled) * uncertain)
+        return F.abs(F.try_divide(part, whole) - pooled) <= MAX_DIFFERENCE * error
+
+    each = lambda count: F.try_divide(F.lit(1.0), F.col(count))
+    same_form = reduce(Column.__and__, [alike(form, "pages", each("pages") + each("all_pages")) for form in FORMS])
+    joins = F.when(F.col("labelled") > 0, alike("blocked", "labelled", each("labelled"))).otherwise(same_form)
+    blocked, labelled = (F.when(joins, F.col(f"all_{c}")).otherwise(F.col(c)) for c in ("blocked", "labelled"))
     purity = (blocked + SMOOTHING / 2) / (labelled + SMOOTHING)
     return judged.where(purity >= MIN_PURITY).select("host", "template")
 
@@ -93,7 +104,9 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], url: str = "url") -> Dat
         F.count(F.lit(1)).alias("pages"), F.count("rule").alias("labelled"), F.count(F.when(blocks, 1)).alias("blocked")
     )
     of_path = path_templates(paths)
-    templates = paths.join(of_path, ["host", "path"]).groupBy("host", "template").agg(F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked"))
+    forms = [F.sum(F.when(F.col("path").rlike(pattern), F.col("pages")).otherwise(0)).alias(form) for form, pattern in FORMS.items()]
+    counts = [F.sum(c).alias(c) for c in ("pages", "labelled", "blocked")]
+    templates = paths.join(of_path, ["host", "path"]).groupBy("host", "template").agg(*counts, *forms)
     rejected = of_path.join(rejected_templates(templates), ["host", "template"], "left_semi").select("host", "path", F.lit(True).alias("_rejected"))
     judged = pages.join(rejected, ["host", "path"], "left")
     verdict = F.when(F.col("rule").isNotNull(), F.when(blocks, "block").otherwise("allow")).otherwise(F.when(F.col("_rejected"), "block").otherwise("allow"))

@@ -268,6 +268,19 @@ def test_urls_follow_rules_then_templates(spark):
     assert {r.verdict for r in blocked.collect()} == {"block"}  # the template that the rule's pages follow
 
 
+def test_urls_without_labels_follow_siblings_of_the_same_form(spark):
+    numbered = [f"http://a.net/{lang}/{k}" for lang in ("es", "fr") for k in range(20)]
+    unlabelled = {"http://a.net/de/7": "block", "http://a.net/about/team": "allow", "http://b.net/de/7": "allow", "http://a.net/": "allow"}
+    mixed = [f"http://c.net/{lang}/{k}" for lang in ("es", "it") for k in range(20)]
+    urls = [*numbered, *unlabelled, *unlabelled, *mixed, "http://c.net/de/7", None]
+    pages = spark.createDataFrame([(u,) for u in urls], "url string")
+    out = url_templates.judge_urls(pages, {"net/es/": "block", "net/fr/": "block", "net/it/": "allow"})
+    verdicts = {r.url: r.verdict for r in out.where("rule is null").collect()}
+    # Half of the labelled pages of c.net are allowed, so its others are too.
+    assert verdicts == {**unlabelled, "http://c.net/de/7": "allow", None: "allow"}
+    assert out.count() == len(urls)
+
+
 def test_empty_tables(spark, docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     none = docs(["x"]).where("doc_id < 0")
