@@ -263,6 +263,7 @@ def one_of_each_class(documents: DataFrame, doc: str = "doc_id", text: str = "te
     """The documents without near duplicates: of each class, the one with the least id stays."""
     kept = near_duplicates(documents, doc, text).where("doc = class_doc and hash = class_hash").select("doc", "hash")
     id_, hash_ = T.document_key(documents, doc, text)
-    keyed = documents.withColumns({"_doc": id_, "_hash": hash_})
-    same = (keyed["_doc"] == kept["doc"]) & (keyed["_hash"] == kept["hash"])
-    return keyed.join(kept, same, "left_semi").dropDuplicates(["_doc", "_hash"]).drop("_doc", "_hash")
+    key = [T.unused_name(documents, name) for name in ("_doc", "_hash")]
+    keyed = documents.withColumns(dict(zip(key, (id_, hash_))))
+    same = (keyed[key[0]] == kept["doc"]) & (keyed[key[1]] == kept["hash"])
+    return keyed.join(kept, same, "left_semi").dropDuplicates(key).drop(*key)

@@ -133,5 +133,6 @@ def line_quality(text: Column, with_text: bool = True) -> Column:
 
 def clean_documents(documents: DataFrame, text: str = "text") -> DataFrame:
     """The documents that pass, all their columns unchanged but for failing lines, which are gone."""
-    judged = documents.withColumn("_lines", line_quality(documents[text]))
-    return judged.where("_lines.kept").withColumn(text, F.col("_lines.cleaned")).drop("_lines")
+    lines = T.unused_name(documents, "_lines")
+    judged = documents.withColumn(lines, line_quality(documents[text]))
+    return judged.where(F.col(f"{lines}.kept")).withColumn(text, F.col(f"{lines}.cleaned")).drop(lines)

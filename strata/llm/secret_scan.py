@@ -153,15 +153,16 @@ def find_secrets(documents: DataFrame, labelled: DataFrame | None = None, doc: s
 
 def mask_secrets(documents: DataFrame, labelled: DataFrame | None = None, doc: str = "doc_id", text: str = "text") -> DataFrame:
     """All documents, with each secret in their texts replaced by MASK."""
-    secrets = find_secrets(documents, labelled, doc, text).groupBy("doc", "hash").agg(F.collect_set("found").alias("_secrets"))
+    own = T.unused_name(documents, "_secrets")
+    secrets = find_secrets(documents, labelled, doc, text).groupBy("doc", "hash").agg(F.collect_set("found").alias(own))
     # Longer secrets first, since one may begin another.
-    longest_first = F.transform(F.sort_array(F.transform("_secrets", lambda s: F.struct(F.length(s), s.alias("s"))), asc=False), lambda s: s["s"])
+    longest_first = F.transform(F.sort_array(F.transform(own, lambda s: F.struct(F.length(s), s.alias("s"))), asc=False), lambda s: s["s"])
     id_, hash_ = T.document_key(documents, doc, text)
-    joined = documents.join(secrets, (id_ == secrets["doc"]) & (hash_ == secrets["hash"]), "left").select(*[documents[c] for c in documents.columns], "_secrets")
+    joined = documents.join(secrets, (id_ == secrets["doc"]) & (hash_ == secrets["hash"]), "left").select(*[documents[c] for c in documents.columns], own)
     # A short secret may be part of other words, which stay.
     word = lambda s: F.concat(F.lit(r"(?<![\p{L}\p{N}])\Q"), F.replace(s, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E(?![\p{L}\p{N}])"))
     masked = F.aggregate(
         longest_first, F.col(text),
         lambda t, s: F.when(F.length(s) >= MIN_LENGTH, F.replace(t, s, F.lit(MASK))).otherwise(F.regexp_replace(t, word(s), F.lit(MASK))),
     )
-    return joined.withColumn(text, F.when(F.col("_secrets").isNull(), F.col(text)).otherwise(masked)).drop("_secrets")
+    return joined.withColumn(text, F.when(F.col(own).isNull(), F.col(text)).otherwise(masked)).drop(own)

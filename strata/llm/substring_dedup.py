@@ -231,7 +231,8 @@ def parse_documents(documents: DataFrame, doc: str = "doc_id", text: str = "text
         factor = pa.list_(pa.struct([("start", pa.int32()), ("length", pa.int32())]))
         return pa.array(out, pa.struct([("n_words", pa.int64()), ("n_removed", pa.int64()), ("factors", factor), ("kept", pa.string())]))
 
-    matches = matched_windows(documents, doc, text).withColumnRenamed("runs", "_runs")
+    found = T.unused_name(documents, "_runs")
+    matches = matched_windows(documents, doc, text).withColumnRenamed("runs", found)
     id_, hash_ = T.document_key(documents, doc, text)
-    joined = documents.join(matches, (id_ == matches["doc"]) & (hash_ == matches["hash"]), "left").select(*[documents[c] for c in documents.columns], "_runs")
-    return joined.withColumn("parsed", parse(documents[text].cast("binary"), F.col("_runs"))).drop("_runs")
+    joined = documents.join(matches, (id_ == matches["doc"]) & (hash_ == matches["hash"]), "left").select(*[documents[c] for c in documents.columns], found)
+    return joined.withColumn("parsed", parse(documents[text].cast("binary"), F.col(found))).drop(found)

@@ -58,6 +58,14 @@ def document_key(documents: DataFrame, doc: str, text: str) -> list[Column]:
     return [F.coalesce(documents[doc].cast("long"), F.lit(LAST_ID)), F.xxhash64(F.coalesce(documents[text].cast("string"), F.lit("")))]
 
 
+def unused_name(table: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``table`` has it in any case."""
+    taken = {c.lower() for c in table.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 class Vocabulary(dict):
     """Numbers words in order of appearance; ``columns[name][number]`` describes each.
 

@@ -281,6 +281,21 @@ def test_urls_without_labels_follow_siblings_of_the_same_form(spark):
     assert out.count() == len(urls)
 
 
+def test_columns_with_names_used_inside_stay(docs):
+    names = ["_lines", "_doc", "_HASH", "_secrets", "_runs"]
+    text = prose(1, 40) + '\n' + prose(2, 40)
+    # An invented credential.
+    texts = docs([text, text, prose(3, 60) + ' password: "hunter2horse"']).withColumns({name: F.concat(F.lit(name), "doc_id") for name in names})
+    steps = {
+        quality_lines.clean_documents: {0, 1, 2}, near_duplicates.one_of_each_class: {0, 2},
+        secret_scan.mask_secrets: {0, 1, 2}, substring_dedup.parse_documents: {0, 1, 2},
+    }
+    for step, kept in steps.items():
+        rows = step(texts).collect()
+        assert {r.doc_id for r in rows} == kept
+        assert all(r[name] == f"{name}{r.doc_id}" for r in rows for name in names)
+
+
 def test_empty_tables(spark, docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     none = docs(["x"]).where("doc_id < 0")
