@@ -65,3 +65,8 @@ def test_single_partition_exchanges_carry_only_partition_counts(spark, sf0001, n
     for section in single:
         inputs = re.search(r"Input \[\d+\]: \[(.*)\]", section).group(1)
         assert {re.sub(r"#\d+L?", "", c.strip()) for c in inputs.split(",")} <= {"_part", "_rows"}, section
+
+
+def test_a_small_dimension_is_broadcast_and_the_facts_stay_in_place(spark, sf0001):
+    plan = star_from_extracts(spark, sf0001).fact_sales._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plan
