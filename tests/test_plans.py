@@ -70,3 +70,9 @@ def test_single_partition_exchanges_carry_only_partition_counts(spark, sf0001, n
 def test_a_small_dimension_is_broadcast_and_the_facts_stay_in_place(spark, sf0001):
     plan = star_from_extracts(spark, sf0001).fact_sales._jdf.queryExecution().sparkPlan().toString()
     assert plan.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plan
+
+
+def test_builds_are_compared_without_spelling_out_every_sale(spark, sf0001):
+    text = plan_text(jobs.compare_gold_builds(spark, sf0001))
+    dealt = re.findall(r"hashpartitioning\((order_number[^)]*)\)", text)
+    assert dealt and not any("product_name" in keys or "country" in keys for keys in dealt)
