@@ -41,6 +41,26 @@ def test_recommendations_follow_the_next_order(spark):
     }
 
 
+def test_recommendations_look_past_owned_products_and_leave_nothing_cached(spark):
+    # Invented purchases: B to H follow A ever more rarely; buyer 100 owns all but the last two of them.
+    followers = {"B": 7, "C": 6, "D": 5, "E": 4, "F": 3, "G": 2, "H": 1}
+    orders, buyer = [(100, "A"), (100, "BCDEF")], 0
+    for product, times in followers.items():
+        for _ in range(times):
+            buyer += 1
+            orders += [(buyer, "A"), (buyer, product)]
+    sales = spark.createDataFrame(
+        [(c, p, f"o{i}", 20240101 + i % 2) for i, (c, ps) in enumerate(orders) for p in ps],
+        "sls_cust_id bigint, sls_prd_key string, sls_ord_num string, sls_order_dt int",
+    )
+    customers = spark.createDataFrame([(c,) for c in range(1, 101)], "cst_id bigint")
+    products = spark.createDataFrame([(p,) for p in "ABCDEFGH"], "prd_key string")
+    cached = len(spark.sparkContext._jsc.getPersistentRDDs())
+    got = models.product_recommendations(sales, customers, products, top_n=2).where("customer_id = 100").orderBy("rank").collect()
+    assert [(r.product_number, round(r.score, 4)) for r in got] == [("G", round(2 / 29, 4)), ("H", round(1 / 29, 4))]
+    assert len(spark.sparkContext._jsc.getPersistentRDDs()) == cached
+
+
 def test_forecast_refits_with_numpy(spark, sf0001):
     out = jobs.category_sales_forecast(spark, sf0001).collect()
     _, series = duckdb_rows(
