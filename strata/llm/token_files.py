@@ -78,7 +78,7 @@ class Grammar:
         none = len(symbols)
         symbols, after, before = symbols.copy(), np.arange(1, none + 2), np.arange(-1, none)
         after[ends[ends > 0] - 1] = before[ends] = before[0] = none
-        ranks, gone = np.full(none + 1, _NO_RANK), np.zeros(none + 1, bool)
+        ranks, gone, near = np.full(none + 1, _NO_RANK), np.zeros(none + 1, bool), np.zeros(none + 1, bool)
         at = np.flatnonzero(after[:none] < none)
         while len(at):
             keys = symbols[at].astype(np.uint64) << np.uint64(32) | symbols[after[at]]
@@ -113,8 +113,9 @@ class Grammar:
             after[place] = after[second]
             before[after[place]] = place
             # New symbols form new pairs with their neighbours.
-            new = np.unique(np.concatenate([place, before[place]]))
-            new = new[new < none]
+            near[place] = near[before[place]] = True
+            new = np.flatnonzero(near[:none])
+            near[new] = False
             new = new[after[new] < none]
             known = gone.copy()
             known[new] = known[place] = True
