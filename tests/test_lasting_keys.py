@@ -61,3 +61,12 @@ def test_final_lines_are_written_once(refresh):
     earlier = files()
     refresh("2", [7], [], [("c", "P1", 1)])
     assert earlier and earlier < files()
+
+
+def test_sales_are_not_sorted_to_part_waiting_lines(spark, refresh):
+    refresh("1", [1], ["P1"], [("a", "P1", 1)])
+    table = refresh.warehouse.qualified("gold", "lasting_sales")
+    columns = ", ".join(c for c in lasting_keys.SALES_SCHEMA.names if c not in ("load", "waiting"))
+    insert = f"INSERT INTO {table} PARTITION (load = 9, waiting) SELECT {columns}, waiting FROM {table}"
+    plan = spark.sql(f"EXPLAIN {insert}").first()[0]
+    assert "WriteFiles" in plan and "Sort" not in plan
