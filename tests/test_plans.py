@@ -76,3 +76,13 @@ def test_builds_are_compared_without_spelling_out_every_sale(spark, sf0001):
     text = plan_text(jobs.compare_gold_builds(spark, sf0001))
     dealt = re.findall(r"hashpartitioning\((order_number[^)]*)\)", text)
     assert dealt and not any("product_name" in keys or "country" in keys for keys in dealt)
+
+
+def test_a_task_reads_a_bounded_part_of_a_table(spark, scratch_dir):
+    path = f"{scratch_dir}/numbers"
+    spark.range(6_000_000).selectExpr("xxhash64(id) AS n").coalesce(1).write.parquet(path)  # some 48 MB
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    try:
+        assert spark.read.parquet(path).rdd.getNumPartitions() == 2
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
