@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.keys import match_key
+from strata.operators.storage import stored
 
 # FP-growth is asked for a slightly lower support than requested; the exact
 # threshold is applied afterwards in integer arithmetic.
@@ -33,8 +34,21 @@ def order_baskets(sales: DataFrame) -> DataFrame:
     )
 
 
-def _mine(baskets: DataFrame, min_share: float) -> tuple[DataFrame, int]:
-    orders = baskets.count()
+def _without_rare_products(sales: DataFrame, least: int) -> DataFrame:
+    """``sales`` with the product left out where fewer than ``least`` lines name it.
+
+    No frequent set holds such a product, and without them a task that mines baskets keeps
+    little in memory.  Few products remain, so the sales are not shuffled for this.
+    """
+    lines = sales.where(F.col("sls_prd_key").isNotNull()).groupBy(match_key("sls_prd_key").alias("_common")).count()
+    common = stored(lines.where(F.col("count") >= least).select("_common"), "common_products")
+    joined = sales.join(common, match_key("sls_prd_key") == F.col("_common"), "left")
+    return joined.select("sls_ord_num", F.col("_common").alias("sls_prd_key"))
+
+
+def _mine(sales: DataFrame, min_share: float) -> tuple[DataFrame, int]:
+    orders = sales.select("sls_ord_num").where(F.col("sls_ord_num").isNotNull()).distinct().count()
+    baskets = order_baskets(_without_rare_products(sales, int(orders * min_share * _SUPPORT_SLACK)))
     model = FPGrowth(itemsCol="items", minSupport=min_share * _SUPPORT_SLACK, minConfidence=1.0).fit(baskets)
     return model.freqItemsets, orders
 
@@ -46,8 +60,7 @@ def _at_least(freq: F.Column, orders: int, min_share: float) -> F.Column:
 
 def frequent_itemsets(sales: DataFrame, min_share: float = 0.005) -> DataFrame:
     """Every product set contained in at least ``min_share`` of the orders, of any size."""
-    baskets = order_baskets(sales)
-    itemsets, orders = _mine(baskets, min_share)
+    itemsets, orders = _mine(sales, min_share)
     exact = itemsets.where(_at_least(F.col("freq"), orders, min_share))
     return exact.select(
         F.array_sort("items").alias("items"),
@@ -60,8 +73,7 @@ def frequent_itemsets(sales: DataFrame, min_share: float = 0.005) -> DataFrame:
 def frequent_product_pairs(sales: DataFrame, min_share: float = 0.001) -> DataFrame:
     """Pairs of products bought in the same order in at least ``min_share`` of the orders,
     with support, confidence in both directions and lift."""
-    baskets = order_baskets(sales)
-    itemsets, orders = _mine(baskets, min_share)
+    itemsets, orders = _mine(sales, min_share)
     singles = itemsets.where(F.size("items") == 1).select(
         F.col("items")[0].alias("_item"), F.col("freq").alias("_single")
     )
