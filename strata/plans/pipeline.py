@@ -177,11 +177,13 @@ def load_silver(
         try:
             raw = warehouse.table("bronze", name)
             builder = silver.SILVER_BUILDERS[name]
-            built = builder(raw, as_of, strict=strict) if name == "crm_sales_details" else builder(raw, as_of)
             if name == "crm_cust_info":
                 # A later customer batch is ranked against the raw records that won here.
                 records = silver.current_customer_records(raw)
                 warehouse.replace("silver", CURRENT_CUSTOMER_RECORDS, records, BRONZE_SCHEMAS[name])
+                built = silver.clean_current_customers(warehouse.table("silver", CURRENT_CUSTOMER_RECORDS), as_of)
+            else:
+                built = builder(raw, as_of, strict=strict) if name == "crm_sales_details" else builder(raw, as_of)
             rows = warehouse.replace("silver", name, built, SILVER_SCHEMAS[name])
             run.record(StepResult("silver", name, index + 1, "loaded", rows, None, _elapsed(start)))
         except Exception as exc:
