@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from strata.config import DEFAULT_AS_OF, ensure_checkpoint_dir
 from strata.functions.cleanse import remove_id_separators, strip_id_prefix
 from strata.functions.keys import match_key
+from strata.operators.storage import stored
 from strata.plans import pipeline
 from strata.plans.lasting_keys import CUSTOMERS
 from strata.plans.report_tables import STORED_REPORTS, refresh_report_tables
@@ -19,6 +20,13 @@ from strata.sources.warehouse import AUDIT, REPORTS, Warehouse
 ERASED_TABLES = ("crm_cust_info", "erp_cust_az12", "erp_loc_a101")
 
 
+def requested_ids(requests: DataFrame) -> DataFrame:
+    """The distinct ids asked for, stored so that the planner knows their true size: a few
+    are broadcast, and the sales are not shuffled to find them."""
+    ids = requests.select(F.col("cst_id").cast("long").alias("_id")).where(F.col("_id").isNotNull())
+    return stored(ids.distinct(), "requests")
+
+
 def _masked_lines(warehouse: Warehouse, layer: str, ids: DataFrame) -> DataFrame:
     sales = warehouse.table(layer, "crm_sales_details").where(F.col("sls_cust_id").isNotNull())
     hit = sales.join(ids, F.col("sls_cust_id") == F.col("_id"), "left_semi")
@@ -30,7 +38,8 @@ def _erase_stored(warehouse: Warehouse, ids: DataFrame) -> None:
     raw = {name: warehouse.table("bronze", name) for name in (*ERASED_TABLES, "crm_sales_details")}
     customers = raw["crm_cust_info"]
     requested = customers.join(ids, F.col("cst_id") == F.col("_id"), "left_semi")
-    numbers = requested.select(match_key("cst_key").alias("_number")).where(F.col("_number").isNotNull()).distinct().checkpoint()
+    numbers = requested.select(match_key("cst_key").alias("_number")).where(F.col("_number").isNotNull()).distinct()
+    numbers = stored(numbers, "numbers")
     without = lambda df, number: df.join(numbers, number == F.col("_number"), "left_anti")
 
     named = customers.where(F.col("cst_id").isNotNull()).join(ids, F.col("cst_id") == F.col("_id"), "left_anti")
@@ -75,7 +84,7 @@ def erase_customers(
     the folders that ``Warehouse.remove_old_versions`` returns to the storage's own tools.
     """
     ensure_checkpoint_dir(warehouse.spark)
-    ids = requests.select(F.col("cst_id").cast("long").alias("_id")).where(F.col("_id").isNotNull()).distinct().checkpoint()
+    ids = requested_ids(requests)
     before = pipeline.layer_row_counts(warehouse).withColumnRenamed("row_count", "rows_before").checkpoint()
     masked = _masked_lines(warehouse, "bronze", ids).unionAll(_masked_lines(warehouse, "silver", ids)).checkpoint()
     _erase_stored(warehouse, ids)

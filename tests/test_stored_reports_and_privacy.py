@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from strata.config import apply_recommended_conf
 from strata.plans import pipeline, privacy, report_tables
@@ -18,8 +19,11 @@ def loaded(spark, scratch_dir, request):
     }
     rejected = {"crm_cust_info": ["1,CU1,Annabella,Leeuwenhoek,S,F,2021-01-01,more"]}
     warehouse = Warehouse(spark, os.path.join(scratch_dir, "wh"), f"p_{request.node.name[:40]}".lower())
+    codec = spark.conf.get("spark.sql.parquet.compression.codec")
+    spark.conf.set("spark.sql.parquet.compression.codec", "uncompressed")  # so that no name hides from files_with
     pipeline.build_warehouse(warehouse, write_files(os.path.join(scratch_dir, "in"), lines, rejected))
-    return warehouse
+    yield warehouse
+    spark.conf.set("spark.sql.parquet.compression.codec", codec)
 
 
 def files_with(root, text):
@@ -73,3 +77,10 @@ def test_reports_are_switched_together(spark, loaded, monkeypatch):
     with pytest.raises(OSError):
         report_tables.refresh_report_tables(later)
     assert read() == before
+
+
+def test_sales_are_not_shuffled_for_a_few_requests(spark):
+    wide = spark.range(10**7).where("id < 3").selectExpr("id AS cst_id")  # few rows, but planned as many
+    found = spark.range(10**9).join(privacy.requested_ids(wide), F.col("id") == F.col("_id"), "left")
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
