@@ -193,3 +193,11 @@ def test_recreate_layer_tables_empties_every_table(spark, scratch_dir, warehouse
     listing = pipeline.recreate_layer_tables(warehouse)
     assert listing.where("layer = 'gold' and table_name = 'dim_products'").count() == 11
     assert {r.row_count for r in pipeline.layer_row_counts(warehouse).collect()} == {0}
+
+
+def test_tables_are_stored_with_zstd(spark, scratch_dir):
+    warehouse = Warehouse(spark, scratch_dir, "zstd_" + uuid.uuid4().hex[:8])
+    exported = pipeline.export_fact_sales_by_month(warehouse, spark.createDataFrame([], GOLD_SCHEMAS["fact_sales"]).unionAll(
+        spark.createDataFrame([("SO1", 1, 1, None, None, None, 5, 1, 5)], GOLD_SCHEMAS["fact_sales"])
+    ))
+    assert exported.count() == 1 and all(f.endswith(".zstd.parquet") for f in exported.inputFiles())
