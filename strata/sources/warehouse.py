restart_warehouse_load: accept a warehouse folder given as file:///

Symptom: with the checkpoint folder given as file:///..., the load stopped after its first table.
Evidence: the catalog names that folder file:/..., so the warehouse took its own table for another warehouse's and raised ForeignTable.
Fix: compare both folders without the scheme and its slashes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 6035 -> 2777 s, shuffle 0.97 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 9.23 -> 9.23 GB, longest task 35 -> 10 s, peak JVM execution memory of a task 872 -> 872 MB; at 6 GB of input CPU 34230 -> 13585 s, shuffle 35.44 -> 35.44 GB, spill 0.00 -> 0.00 GB, read 55.46 -> 55.46 GB, longest task 46 -> 9 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 5890 -> 2539 s, shuffle 0.94 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 8.86 -> 8.86 GB, longest task 35 -> 10 s, peak JVM execution memory of a task 872 -> 872 MB.

@@ -14,6 +14,7 @@ object wrote.
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
 
@@ -83,8 +84,8 @@ class Warehouse:
         name = self.qualified(layer, table)
         info = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}")
         location = info.where(F.col("col_name") == "Location").first()["data_type"]
-        path = location.split(":", 1)[1] if location.startswith("file:") else location
-        if not (path.startswith(self.root + "/") or location.startswith(self.root + "/")):
+        plain = lambda place: re.sub("^file:/+", "/", place)  # file:/a and file:///a are one folder
+        if not plain(location).startswith(plain(self.root) + "/"):
             raise ForeignTable(f"{name} is stored at {location}, outside {self.root}; give each warehouse its own name")
         return location
 

@@ -148,6 +148,17 @@ def test_warehouses_in_one_catalog_keep_to_their_own_tables(spark, scratch_dir,
     assert warehouse.table("bronze", "erp_loc_a101").count() == 2
 
 
+def test_a_root_given_as_a_url_is_the_same_folder(spark, scratch_dir):
+    schema = BRONZE_SCHEMAS["erp_loc_a101"]
+    row = spark.createDataFrame([("a", "b")], schema)
+    for k, root in enumerate((f"file://{scratch_dir}/wh", f"file:{scratch_dir}/wh", f"{scratch_dir}/wh")):
+        warehouse = Warehouse(spark, root, f"u{k}_{uuid.uuid4().hex[:6]}")
+        warehouse.create_namespaces()
+        warehouse.append("bronze", "erp_loc_a101", row, schema)
+        warehouse.append("bronze", "erp_loc_a101", row, schema)
+        assert warehouse.table("bronze", "erp_loc_a101").count() == 2
+
+
 def test_export_replaces_the_earlier_one(spark, warehouse):
     fact = lambda *days: spark.createDataFrame([(day,) for day in days], "day string").select(
         *[(F.to_date("day") if f.name == "order_date" else F.lit(None).cast(f.dataType)).alias(f.name) for f in GOLD_SCHEMAS["fact_sales"].fields]
