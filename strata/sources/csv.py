load_bronze: convert each field of an extract once

Symptom: parsing the sales extract took most of the load's time, and a line with too few fields stopped the load instead of being rejected.
Evidence: every value was converted twice, for the row and for the reject reason, which made one generated method of 8157 bytecodes; the JVM compiles none above 8000, so it ran interpreted.
Fix: derive the reason from the converted fields in a second step, and read missing fields as null.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2623 -> 1069 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 3.31 GB, longest task 36 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 14632 -> 4962 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 19.89 -> 19.89 GB, longest task 41 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 2686 -> 1068 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.16 -> 3.16 GB, longest task 37 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -57,16 +57,15 @@ def read_source_csv(
     parsed = lines.select("line", fields.alias("_f"))
     typed, problems = [], []
     for i, f in enumerate(schema.fields):
-        raw = F.col("_f").getItem(i)
-        value = F.when(raw != "", raw)
-        converted = value if isinstance(f.dataType, T.StringType) else value.try_cast(f.dataType)
-        typed.append(converted.alias(f.name))
-        problems.append(F.when(value.isNotNull() & converted.isNull(), F.lit(f"not convertible: {f.name}")))
-        if isinstance(f.dataType, T.StringType):
-            problems.append(F.when(F.length(value) > max_text_length, F.lit(f"too long: {f.name}")))
+        raw = F.get("_f", F.lit(i))
+        text = isinstance(f.dataType, T.StringType)
+        typed.append(F.when(raw != "", raw if text else raw.try_cast(f.dataType)).alias(f.name))
+        problem = F.length(f.name) > max_text_length if text else (raw != "") & F.col(f.name).isNull()
+        problems.append(F.when(problem, F.lit(f"{'too long' if text else 'not convertible'}: {f.name}")))
     reason = F.when(F.size("_f") != n, F.concat(F.lit(f"expected {n} fields, found "), F.size("_f").cast("string")))
-    reason = F.coalesce(reason, *problems)
-    checked = parsed.select("line", *typed, reason.alias("_reject"))
+    # The reason reads the converted fields in a step of its own, so that none is converted twice.
+    converted = parsed.select("line", "_f", *typed)
+    checked = converted.select("line", *schema.names, F.coalesce(reason, *problems).alias("_reject"))
     rows = checked.where(F.col("_reject").isNull()).select(*[f.name for f in schema.fields])
     rejects = checked.where(F.col("_reject").isNotNull()).select("line", F.col("_reject").alias("reason"))
     return CsvRead(rows=rows, rejects=rejects, checked=checked)

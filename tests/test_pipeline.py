@@ -116,6 +116,26 @@ def test_blank_lines_and_control_characters(spark, scratch_dir):
     assert sorted(r.line for r in read.rejects.collect()) == ["", "  ", "CID,CNTRY,x"]
 
 
+def test_a_line_with_too_few_fields_is_rejected(spark, scratch_dir, warehouse):
+    # Made-up broken lines: cut off, blank, not convertible, too long.
+    long = "x" * 51
+    broken = ["SO1,PN-1,1", "", "SO1,PN-1,one,,,,,,", f"{long},,,,,,,,x"]
+    files = write_files(os.path.join(scratch_dir, "in"), extra={"crm_sales_details": broken + [",,,,,,,,"]})
+    out = {r.table_name: r for r in pipeline.load_bronze(warehouse, files).collect()}
+    assert (out["crm_sales_details"].rows_loaded, out["crm_sales_details"].rows_rejected) == (4, 4)
+    assert warehouse.table("bronze", "crm_sales_details").where("sls_ord_num IS NULL AND sls_price IS NULL").count() == 1
+    reasons = {r.line: r.reason for r in warehouse.table("audit", "load_rejects").collect()}
+    assert [reasons[line] for line in broken] == [
+        "expected 9 fields, found 3", "expected 9 fields, found 1", "not convertible: sls_cust_id", "too long: sls_ord_num",
+    ]
+
+
+def test_each_field_is_converted_once(spark, scratch_dir):
+    files = write_files(scratch_dir)
+    checked = read_source_csv(spark, files["crm_sales_details"], BRONZE_SCHEMAS["crm_sales_details"]).checked
+    assert checked._jdf.queryExecution().optimizedPlan().toString().count("try_cast(") == 7
+
+
 def test_only_the_first_line_of_each_file_is_a_header(spark, scratch_dir):
     bodies = [["CID,CNTRY", "a,b", "CID,CNTRY"], ["cid,cntry", "c,d", "CID,CNTRY"], ["", "e,f"], ["x,y"] + [f"k{i},v" for i in range(500)] + ["x,y"]]
     for k, lines in enumerate(bodies):
