@@ -1,12 +1,15 @@
 """Stored reports and the erasure of customers in a small warehouse of invented records."""
 
 import os
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from strata.config import apply_recommended_conf
-from strata.plans import pipeline, privacy, report_tables
+from strata.plans import pipeline, privacy, report_tables, reports
+from strata.plans.star import Star
+from strata.sources.extracts import GOLD_SCHEMAS
 from strata.sources.warehouse import Warehouse
 from tests.test_pipeline import LINES, write_files
 
@@ -84,3 +87,19 @@ def test_sales_are_not_shuffled_for_a_few_requests(spark):
     found = spark.range(10**9).join(privacy.requested_ids(wide), F.col("id") == F.col("_id"), "left")
     plan = found._jdf.queryExecution().sparkPlan().toString()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_reports_of_stored_facts_hold_each_fact_once(spark, scratch_dir):
+    day = date(2024, 5, 1)
+    sale = lambda order, product, customer, amount: (order, product, customer, day, day, day, amount, 1, amount)
+    rows = [sale("SO1", 1, 1, 5), sale("SO1", 1, 1, 5), sale("SO2", 2, 1, None), sale(None, 1, None, 7), sale(None, None, 2, 9)]
+    facts = spark.createDataFrame(rows, GOLD_SCHEMAS["fact_sales"])
+    customers, products = (spark.createDataFrame([], GOLD_SCHEMAS[name]) for name in ("dim_customer", "dim_products"))
+    star = Star(customers, products, facts)
+    by_customer, by_product = reports.customer_report(star), reports.product_report(star)
+    seen = by_customer.select("customer_key", "total_orders", "total_products", "total_sales", "total_quantity")
+    assert sorted(map(tuple, seen.collect())) == [(1, 2, 2, 10, 3), (2, 0, 0, 9, 1)]
+    seen = by_product.select("product_key", "total_orders", "total_customers", "total_sales", "total_quantity")
+    assert sorted(map(tuple, seen.collect())) == [(1, 1, 1, 17, 3), (2, 1, 1, None, 1)]
+    for report in (by_customer, by_product):
+        assert "Expand" not in report._jdf.queryExecution().optimizedPlan().toString()
